@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from .joins import join_event_inventory
 from .latest import latest_per_key
+from .records import FLAT_EVENTS_SQL
 
 AVAILABILITY_COLUMNS = ["eventId", "status", "resaleStatus", "run_id", "checked_at"]
-AVAILABILITY_RECENCY = [F.col("checked_at").desc(), F.col("run_id").desc(),
-                        F.col("status").asc(), F.col("resaleStatus").asc()]
 SOLD_OUT = "TICKETS_NOT_AVAILABLE"
 SCARCE = "FEW_TICKETS_LEFT"
 
 
+def availability_recency():
+    """Newest record first: greatest ``checked_at`` and ``run_id``, least ``status`` and ``resaleStatus``."""
+    return [F.col("checked_at").desc(), F.col("run_id").desc(), F.col("status").asc(), F.col("resaleStatus").asc()]
+
+
 def latest_availability(availability: DataFrame) -> DataFrame:
     """The newest record of every event: greatest ``checked_at``, then ``run_id``,
     then least ``status`` and ``resaleStatus``. Repeated rows collapse to one."""
-    return latest_per_key(availability.select(*AVAILABILITY_COLUMNS), ["eventId"], AVAILABILITY_RECENCY)
+    return latest_per_key(availability.select(*AVAILABILITY_COLUMNS), ["eventId"], availability_recency())
 
 
 def availability_transitions(availability: DataFrame) -> DataFrame:
@@ -67,3 +71,47 @@ def genre_availability_share(flat_events: DataFrame, availability: DataFrame) ->
         F.count(F.when(F.col("status") == F.lit(SCARCE), 1)).alias("scarce"),
         F.count(F.when(F.col("status") == F.lit(SOLD_OUT), 1)).alias("gone"),
     ).withColumn("low_share", (F.col("scarce") + F.col("gone")) / F.col("n_rows"))
+
+
+# Reference SQL (DuckDB).
+LATEST_AVAILABILITY_SQL = """
+SELECT eventId, status, resaleStatus, run_id, checked_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY checked_at DESC, run_id DESC, status, resaleStatus)
+    AS _r FROM availability) WHERE _r = 1
+"""
+
+AVAILABILITY_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT eventId, status, resaleStatus, run_id, checked_at FROM availability),
+  l AS (SELECT *, lag(status) OVER w AS prev_status, lag(resaleStatus) OVER w AS prev_resale,
+          row_number() OVER w AS n
+        FROM d WINDOW w AS (PARTITION BY eventId ORDER BY checked_at, run_id, status, resaleStatus))
+SELECT eventId, checked_at, run_id, prev_status, prev_resale, status, resaleStatus FROM l
+WHERE n = 1 OR prev_status IS DISTINCT FROM status OR prev_resale IS DISTINCT FROM resaleStatus
+"""
+
+SELLOUT_FIRST_SEEN_SQL = """
+WITH s AS (SELECT eventId, min(checked_at) AS first_sold_out FROM availability
+           WHERE status = 'TICKETS_NOT_AVAILABLE' GROUP BY eventId),
+  fr AS (SELECT a.eventId, max(a.run_id) AS first_run FROM availability a JOIN s
+           ON a.eventId = s.eventId AND a.checked_at = s.first_sold_out
+         WHERE a.status = 'TICKETS_NOT_AVAILABLE' GROUP BY a.eventId),
+  rb AS (SELECT r.eventId, count(*) AS runs_before FROM (
+           SELECT eventId, run_id, max(checked_at) AS last_check FROM availability GROUP BY eventId, run_id) r
+         JOIN s ON r.eventId = s.eventId WHERE r.last_check < s.first_sold_out GROUP BY r.eventId)
+SELECT s.eventId, s.first_sold_out, fr.first_run, coalesce(rb.runs_before, 0) AS runs_before
+FROM s JOIN fr USING (eventId) LEFT JOIN rb USING (eventId)
+"""
+
+AVAILABILITY_STATUS_PAIRS_SQL = """
+SELECT run_id, status, resaleStatus, count(*) AS n_rows, count(DISTINCT eventId) AS events
+FROM availability GROUP BY run_id, status, resaleStatus
+"""
+
+GENRE_AVAILABILITY_SHARE_SQL = f"""
+SELECT f.run_id, f.event_type, count(*) AS n_rows,
+  count(*) FILTER (WHERE a.status = 'FEW_TICKETS_LEFT') AS scarce,
+  count(*) FILTER (WHERE a.status = 'TICKETS_NOT_AVAILABLE') AS gone,
+  (count(*) FILTER (WHERE a.status IN ('FEW_TICKETS_LEFT', 'TICKETS_NOT_AVAILABLE'))) / count(*) AS low_share
+FROM ({FLAT_EVENTS_SQL}) f JOIN availability a ON f.event_id = a.eventId AND f.run_id = a.run_id
+GROUP BY f.run_id, f.event_type
+"""

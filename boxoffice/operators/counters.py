@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from .latest import EVENTS_CURRENT_SQL
 
 READING_COLUMNS = ["reading_id", "counter_id", "event_id", "environment", "metric", "reading_at",
                    "received_at", "value"]
@@ -206,3 +207,89 @@ def event_reading_totals(readings: DataFrame, current_events: DataFrame) -> Data
         F.min("reading_at").alias("first_reading"), F.max("reading_at").alias("last_reading"))
     names = current_events.select("event_id", "event_name", "event_date")
     return per_event.join(names, "event_id", "left")
+
+
+# Reference SQL (DuckDB). Readings are de-duplicated on reading_id first.
+_DISTINCT_READINGS_SQL = "(SELECT DISTINCT * FROM counter_readings)"
+_PROD_THROUGHPUT_SQL = f"""(SELECT * FROM {_DISTINCT_READINGS_SQL}
+  WHERE environment = 'prod' AND metric = 'throughput')"""
+
+DEDUP_COUNTER_READINGS_SQL = f"SELECT * FROM {_DISTINCT_READINGS_SQL}"
+
+_SERIES_SQL = f"""(WITH r AS {_PROD_THROUGHPUT_SQL},
+  hours AS (SELECT unnest(generate_series(date_trunc('hour', min(reading_at)), date_trunc('hour', max(reading_at)),
+                                          INTERVAL 1 HOUR)) AS bucket FROM r),
+  v AS (SELECT date_trunc('hour', reading_at) AS bucket, coalesce(sum(value), 0.0) AS value FROM r GROUP BY 1)
+  SELECT bucket, coalesce(v.value, 0.0) AS value FROM hours LEFT JOIN v USING (bucket))"""
+
+HOURLY_THROUGHPUT_SQL = f"SELECT bucket, value FROM {_SERIES_SQL}"
+
+HOURLY_THROUGHPUT_BY_EVENT_SQL = f"""
+SELECT event_id, date_trunc('hour', reading_at) AS hour, count(*) AS readings, coalesce(sum(value), 0.0) AS total
+FROM {_PROD_THROUGHPUT_SQL} GROUP BY event_id, date_trunc('hour', reading_at)
+"""
+
+GENRE_HOURLY_THROUGHPUT_SQL = f"""
+SELECT date_trunc('hour', r.reading_at) AS hour, c.event_type AS genre, count(*) AS readings,
+  coalesce(sum(r.value), 0.0) AS total
+FROM {_PROD_THROUGHPUT_SQL} r LEFT JOIN ({EVENTS_CURRENT_SQL}) c ON r.event_id = c.event_id
+GROUP BY 1, 2
+"""
+
+DAILY_THROUGHPUT_ROLLUP_SQL = f"""
+WITH r AS (SELECT environment, CAST(timezone('UTC', reading_at) AS DATE) AS day, value
+           FROM {_DISTINCT_READINGS_SQL} WHERE metric = 'throughput')
+SELECT 'day' AS level, environment, day, count(*) AS readings, coalesce(sum(value), 0.0) AS total
+  FROM r GROUP BY environment, day
+UNION ALL SELECT 'environment', environment, NULL, count(*), coalesce(sum(value), 0.0) FROM r GROUP BY environment
+UNION ALL SELECT 'all', NULL, NULL, count(*), coalesce(sum(value), 0.0) FROM r
+"""
+
+PEAK_HOURS_TOP_K_SQL = f"""
+WITH h AS (SELECT environment, date_trunc('hour', reading_at) AS hour, coalesce(sum(value), 0.0) AS total
+           FROM {_DISTINCT_READINGS_SQL} WHERE metric = 'throughput' GROUP BY 1, 2),
+  r AS (SELECT *, row_number() OVER (PARTITION BY environment ORDER BY total DESC, hour) AS rank FROM h)
+SELECT environment, CAST(rank AS INTEGER) AS rank, hour, total FROM r WHERE rank <= 5
+"""
+
+THROUGHPUT_MOVING_AVERAGE_SQL = f"""
+SELECT bucket AS hour, value, avg(value) OVER (ORDER BY bucket ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_3h
+FROM {_SERIES_SQL}
+"""
+
+THROUGHPUT_ANOMALY_HOURS_SQL = f"""
+WITH s AS (SELECT bucket AS hour, value,
+  count(*) OVER w AS n, avg(value) OVER w AS baseline_mean, stddev_pop(value) OVER w AS baseline_sd
+  FROM {_SERIES_SQL} WINDOW w AS (ORDER BY bucket ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT hour, value, baseline_mean, baseline_sd FROM s
+WHERE n = 24 AND baseline_sd > 0 AND value > baseline_mean + 3 * baseline_sd
+"""
+
+COUNTER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT counter_id, count(*) AS readings, min(reading_at) AS first_reading, max(reading_at) AS last_reading,
+  coalesce(sum(value) FILTER (WHERE metric = 'throughput'), 0.0) AS total_throughput,
+  count(*) FILTER (WHERE value IS NULL) AS null_values, list_sort(list_distinct(list(environment))) AS environments
+FROM {_DISTINCT_READINGS_SQL} GROUP BY counter_id
+"""
+
+LATE_READINGS_REPORT_SQL = f"""
+SELECT environment, CAST(timezone('UTC', reading_at) AS DATE) AS day, count(*) AS readings,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(reading_at) > 3600000000) AS late,
+  count(*) FILTER (WHERE received_at < reading_at) AS early,
+  CAST(floor(max(epoch_us(received_at) - epoch_us(reading_at)) / 1000000.0) AS BIGINT) AS max_delay_s
+FROM {_DISTINCT_READINGS_SQL} GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_SHARE_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', reading_at) AS hour, count(*) AS readings,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(reading_at) > 3600000000) AS late,
+  (count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(reading_at) > 3600000000)) / count(*) AS late_share
+FROM {_DISTINCT_READINGS_SQL} WHERE environment = 'prod' GROUP BY 1
+"""
+
+EVENT_READING_TOTALS_SQL = f"""
+WITH r AS (SELECT event_id, count(*) AS readings, coalesce(sum(value), 0.0) AS total,
+             min(reading_at) AS first_reading, max(reading_at) AS last_reading
+           FROM {_DISTINCT_READINGS_SQL} WHERE metric = 'throughput' AND event_id IS NOT NULL GROUP BY event_id)
+SELECT r.*, c.event_name, c.event_date FROM r LEFT JOIN ({EVENTS_CURRENT_SQL}) c USING (event_id)
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import event_attraction_pairs
+from .latest import ATTRACTIONS_CURRENT_SQL, EVENTS_CURRENT_SQL
+from .records import FLAT_EVENTS_SQL
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -143,3 +145,87 @@ def duplicate_event_records(flat_events: DataFrame) -> DataFrame:
         F.countDistinct(F.struct("trans_min", "trans_max")).alias("price_versions"),
     ).where(F.col("records") > 1) \
         .withColumn("same_page_repeat", F.col("records") > F.col("pages"))
+
+
+# Reference SQL (DuckDB).
+_PAIRS_SQL = f"""(SELECT DISTINCT event_id, trans_min, trans_max, event_name, unnest(event_attraction_ids) AS attraction_id
+  FROM ({EVENTS_CURRENT_SQL}))"""
+
+ATTRACTION_PRICE_EXTREMES_SQL = f"""
+WITH p AS (SELECT * FROM {_PAIRS_SQL} WHERE attraction_id IS NOT NULL),
+  lo AS (SELECT attraction_id, trans_min AS lowest_price, event_id AS lowest_event_id FROM (
+           SELECT *, row_number() OVER (PARTITION BY attraction_id ORDER BY trans_min, event_id) AS r
+           FROM p WHERE trans_min IS NOT NULL) WHERE r = 1),
+  hi AS (SELECT attraction_id, trans_max AS highest_price, event_id AS highest_event_id FROM (
+           SELECT *, row_number() OVER (PARTITION BY attraction_id ORDER BY trans_max DESC, event_id) AS r
+           FROM p WHERE trans_max IS NOT NULL) WHERE r = 1)
+SELECT c.attraction_id, c.attraction_name, lo.lowest_price, lo.lowest_event_id, hi.highest_price,
+  hi.highest_event_id
+FROM ({ATTRACTIONS_CURRENT_SQL}) c LEFT JOIN lo USING (attraction_id) LEFT JOIN hi USING (attraction_id)
+"""
+
+GENRE_PRICE_SUMMARY_SQL = f"""
+SELECT event_type, count(*) AS events, count(trans_min) AS priced, min(trans_min) AS min_price,
+  max(trans_max) AS max_price, avg(trans_min) AS avg_min_price
+FROM ({EVENTS_CURRENT_SQL}) GROUP BY event_type
+"""
+
+PROMOTER_SUMMARY_SQL = f"""
+SELECT event_promoter, count(*) AS events, min(event_date) AS first_date, max(event_date) AS last_date,
+  min(trans_min) AS min_price, max(trans_max) AS max_price
+FROM ({EVENTS_CURRENT_SQL}) GROUP BY event_promoter
+"""
+
+SALE_WINDOW_METRICS_SQL = f"""
+SELECT event_id,
+  (epoch_us(pub_sale_end) - epoch_us(pub_sale_start)) / 3600000000.0 AS public_sale_hours,
+  (epoch_us(pub_sale_start) - epoch_us(presale_start)) / 3600000000.0 AS presale_lead_hours,
+  CAST(event_date - CAST(timezone('UTC', pub_sale_start) AS DATE) AS INTEGER) AS days_on_sale
+FROM ({EVENTS_CURRENT_SQL})
+"""
+
+EVENTS_ON_SALE_AT_SQL = f"""
+SELECT event_id, event_name, pub_sale_start, pub_sale_end FROM ({EVENTS_CURRENT_SQL})
+WHERE pub_sale_start <= (SELECT max(fetched_at) FROM event_pages)
+  AND (SELECT max(fetched_at) FROM event_pages) < pub_sale_end
+"""
+
+EVENTS_PER_DAY_CALENDAR_SQL = f"""
+WITH c AS ({EVENTS_CURRENT_SQL}),
+  days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM c),
+  n AS (SELECT event_date AS day, count(*) AS events, count(trans_min) AS priced FROM c GROUP BY event_date)
+SELECT day, coalesce(events, 0) AS events, coalesce(priced, 0) AS priced FROM days LEFT JOIN n USING (day)
+"""
+
+_ATTRACTION_EVENTS_SQL = f"""(SELECT attraction_id, count(DISTINCT event_id) AS events FROM (
+  SELECT event_id, unnest(event_attraction_ids) AS attraction_id FROM ({EVENTS_CURRENT_SQL}))
+  WHERE attraction_id IS NOT NULL GROUP BY attraction_id)"""
+
+TOP_ATTRACTIONS_BY_EVENTS_SQL = f"""
+WITH t AS (SELECT attraction_id, events FROM {_ATTRACTION_EVENTS_SQL} ORDER BY events DESC, attraction_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, attraction_id) AS INTEGER) AS rank, t.attraction_id,
+  c.attraction_name, t.events
+FROM t LEFT JOIN ({ATTRACTIONS_CURRENT_SQL}) c USING (attraction_id)
+"""
+
+UPCOMING_COUNT_RECONCILIATION_SQL = f"""
+SELECT c.attraction_id, c.total_upcoming_attraction_events AS declared_total,
+  c.upcoming_attraction_ticketmaster_events AS declared_ticketmaster, coalesce(n.events, 0) AS found,
+  c.total_upcoming_attraction_events - coalesce(n.events, 0) AS gap
+FROM ({ATTRACTIONS_CURRENT_SQL}) c LEFT JOIN {_ATTRACTION_EVENTS_SQL} n USING (attraction_id)
+"""
+
+PRICE_BAND_HISTOGRAM_SQL = f"""
+SELECT CASE WHEN trans_min IS NULL THEN 'none' WHEN trans_min < 25 THEN '<25' WHEN trans_min < 50 THEN '25-50'
+            WHEN trans_min < 100 THEN '50-100' WHEN trans_min < 250 THEN '100-250' ELSE '>=250' END AS band,
+  count(*) AS events
+FROM ({EVENTS_CURRENT_SQL}) GROUP BY band
+"""
+
+DUPLICATE_EVENT_RECORDS_SQL = f"""
+SELECT event_id, count(*) AS records, count(DISTINCT page_id) AS pages, count(DISTINCT run_id) AS runs,
+  count(DISTINCT {{'a': trans_min, 'b': trans_max}}) AS price_versions,
+  count(*) > count(DISTINCT page_id) AS same_page_repeat
+FROM (SELECT * FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL) GROUP BY event_id HAVING count(*) > 1
+"""

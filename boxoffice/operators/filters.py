@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import nested as N
-from .records import event_records
+from .records import FLAT_EVENTS_SQL, event_records
 
 MAX_PAGE_SIZE = 200
 
@@ -52,3 +52,27 @@ def limit_batch(pages: DataFrame, run_id: str, n: int) -> DataFrame:
         .orderBy("page_no", "page_id", "pos").limit(n).select("page_id", "pos", "event_id", "event_name")
 
 
+
+
+# Reference SQL (DuckDB) for the registered defaults: the keyword and country
+# most often requested (ties to the smaller text), and the latest run with n = 200.
+
+_MOST_FREQUENT_SQL = """(SELECT {col} FROM event_pages WHERE {col} IS NOT NULL
+  GROUP BY {col} ORDER BY count(*) DESC, {col} LIMIT 1)"""
+
+KEYWORD_FILTER_EVENTS_SQL = f"""
+WITH kw AS (SELECT trim(coalesce({_MOST_FREQUENT_SQL.format(col='keyword')}, '')) AS k)
+SELECT page_id, pos, event_id, event_name FROM ({FLAT_EVENTS_SQL}) f, kw
+WHERE kw.k = '' OR contains(lower(event_name), lower(kw.k))
+"""
+
+COUNTRY_FILTER_EVENTS_SQL = f"""
+SELECT f.page_id, f.pos, f.event_id, p.country FROM ({FLAT_EVENTS_SQL}) f JOIN event_pages p USING (page_id)
+WHERE p.country = {_MOST_FREQUENT_SQL.format(col='country')}
+"""
+
+LIMIT_BATCH_SQL = f"""
+SELECT f.page_id, f.pos, f.event_id, f.event_name FROM ({FLAT_EVENTS_SQL}) f JOIN event_pages p USING (page_id)
+WHERE f.run_id = (SELECT max(run_id) FROM event_pages)
+ORDER BY p.page_no, f.page_id, f.pos LIMIT 200
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..settings import enable_checkpoints
 from .joins import event_attraction_pairs
+from .latest import EVENTS_CURRENT_SQL
 
 
 def lineup_pairs(current_events: DataFrame) -> DataFrame:
@@ -54,3 +55,12 @@ def lineup_components(current_events: DataFrame, max_rounds: int = 200) -> DataF
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("attraction_id"),
                                               F.col("label").alias("component"), "component_size")
+
+
+# Reference SQL (DuckDB).
+LINEUP_PAIRS_SQL = f"""
+WITH p AS (SELECT DISTINCT event_id, unnest(event_attraction_ids) AS a FROM ({EVENTS_CURRENT_SQL}))
+SELECT x.a AS attraction_a, y.a AS attraction_b, count(*) AS shared_events
+FROM p x JOIN p y ON x.event_id = y.event_id AND x.a < y.a
+WHERE x.a IS NOT NULL AND y.a IS NOT NULL GROUP BY x.a, y.a
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from .latest import ATTRACTIONS_CURRENT_SQL, EVENTS_CURRENT_SQL
+from .records import FLAT_ATTRACTIONS_SQL, FLAT_EVENTS_SQL
 
 INVENTORY_COLUMNS = ["status", "resaleStatus"]
 
@@ -98,3 +100,58 @@ def case_collision_ids(flat_events: DataFrame, availability: DataFrame,
     attraction_ids = flat_attractions.select(F.col("attraction_id").alias("id")) \
         .unionByName(flat_events.select(F.explode("event_attraction_ids").alias("id")))
     return case_collisions(event_ids, "event").unionByName(case_collisions(attraction_ids, "attraction"))
+
+
+# Reference SQL (DuckDB).
+JOIN_EVENT_INVENTORY_SQL = f"""
+SELECT f.page_id, f.pos, f.run_id, f.event_id, f.event_name, f.trans_min, f.trans_max, f.event_date,
+  a.status, a.resaleStatus
+FROM ({FLAT_EVENTS_SQL}) f JOIN availability a ON f.event_id = a.eventId AND f.run_id = a.run_id
+"""
+
+SEMI_JOIN_INVENTORY_SQL = f"""
+SELECT a.* FROM availability a
+WHERE EXISTS (SELECT 1 FROM ({FLAT_EVENTS_SQL}) f WHERE f.event_id = a.eventId AND f.run_id = a.run_id)
+"""
+
+JOIN_EVENT_ATTRACTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT event_id, event_name, unnest(event_attraction_ids) AS attraction_id
+           FROM ({EVENTS_CURRENT_SQL}))
+SELECT p.event_id, p.event_name, p.attraction_id, c.attraction_name
+FROM p JOIN ({ATTRACTIONS_CURRENT_SQL}) c ON p.attraction_id = c.attraction_id
+"""
+
+DANGLING_ATTRACTION_IDS_SQL = f"""
+WITH named AS (SELECT event_id, unnest(event_attraction_ids) AS attraction_id FROM ({FLAT_EVENTS_SQL})),
+  known AS (SELECT DISTINCT attraction_id FROM ({FLAT_ATTRACTIONS_SQL}) WHERE attraction_id IS NOT NULL)
+SELECT attraction_id, count(DISTINCT event_id) AS events,
+  EXISTS (SELECT 1 FROM known k WHERE lower(k.attraction_id) = lower(n.attraction_id)) AS case_match
+FROM named n WHERE attraction_id IS NOT NULL AND attraction_id NOT IN (SELECT attraction_id FROM known)
+GROUP BY attraction_id
+"""
+
+EVENTS_MISSING_AVAILABILITY_SQL = f"""
+SELECT event_id, count(*) AS records, max(run_id) AS last_run FROM ({FLAT_EVENTS_SQL})
+WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT eventId FROM availability)
+GROUP BY event_id
+"""
+
+ORPHAN_AVAILABILITY_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL)
+SELECT eventId, count(*) AS n_rows,
+  EXISTS (SELECT 1 FROM ev WHERE lower(ev.event_id) = lower(a.eventId)) AS case_only_match
+FROM availability a WHERE eventId NOT IN (SELECT event_id FROM ev)
+GROUP BY eventId
+"""
+
+CASE_COLLISION_IDS_SQL = f"""
+WITH f AS ({FLAT_EVENTS_SQL}),
+  ids AS (
+    SELECT DISTINCT 'event' AS kind, event_id AS id FROM f
+    UNION SELECT 'event', eventId FROM availability
+    UNION SELECT 'attraction', attraction_id FROM ({FLAT_ATTRACTIONS_SQL})
+    UNION SELECT 'attraction', unnest(event_attraction_ids) FROM f),
+  g AS (SELECT kind, id, lower(id) AS folded, count(*) OVER (PARTITION BY kind, lower(id)) AS group_size
+        FROM ids WHERE id IS NOT NULL)
+SELECT kind, id, folded, group_size FROM g WHERE group_size >= 2
+"""

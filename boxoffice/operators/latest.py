@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EVENT_RECENCY = [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").asc()]
-ATTRACTION_RECENCY = EVENT_RECENCY
+from .records import FLAT_ATTRACTIONS_SQL, FLAT_EVENTS_SQL
+
+
+
+def record_recency() -> list[Column]:
+    """Newest record first: greatest ``fetched_at``, then greatest ``page_id``, then least ``pos``."""
+    return [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").asc()]
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -30,13 +35,13 @@ def upsert_latest(current: DataFrame, batch: DataFrame, keys: list[str], order:
 
 def events_current(flat_events: DataFrame) -> DataFrame:
     """The latest version of every event: greatest ``fetched_at``, then ``page_id``, then least ``pos``."""
-    return latest_per_key(flat_events.where(F.col("event_id").isNotNull()), ["event_id"], EVENT_RECENCY)
+    return latest_per_key(flat_events.where(F.col("event_id").isNotNull()), ["event_id"], record_recency())
 
 
 def attractions_current(flat_attractions: DataFrame) -> DataFrame:
     """The latest version of every attraction, ordered as for events."""
     return latest_per_key(flat_attractions.where(F.col("attraction_id").isNotNull()),
-                          ["attraction_id"], ATTRACTION_RECENCY)
+                          ["attraction_id"], record_recency())
 
 
 def run_snapshot(flat_events: DataFrame, run_id: str) -> DataFrame:
@@ -126,3 +131,50 @@ def merge_price_history(history: DataFrame, flat_events: DataFrame) -> DataFrame
         F.lead("fetched_at").over(v).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
     return closed.unionByName(reopened)
+
+
+# Reference SQL (DuckDB).
+EVENTS_CURRENT_SQL = f"""
+SELECT * EXCLUDE (_r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY fetched_at DESC, page_id DESC, pos) AS _r
+  FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL) WHERE _r = 1
+"""
+
+ATTRACTIONS_CURRENT_SQL = f"""
+SELECT * EXCLUDE (_r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY attraction_id ORDER BY fetched_at DESC, page_id DESC, pos) AS _r
+  FROM ({FLAT_ATTRACTIONS_SQL}) WHERE attraction_id IS NOT NULL) WHERE _r = 1
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT event_id, fetched_at, page_id, pos, trans_min, trans_max,
+    lag(trans_min) OVER w AS pmin, lag(trans_max) OVER w AS pmax, row_number() OVER w AS n
+  FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL
+  WINDOW w AS (PARTITION BY event_id ORDER BY fetched_at, page_id, pos)),
+s AS (SELECT * FROM r WHERE n = 1 OR pmin IS DISTINCT FROM trans_min OR pmax IS DISTINCT FROM trans_max)
+SELECT event_id, CAST(row_number() OVER w AS INTEGER) AS version, trans_min, trans_max,
+  fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to, lead(fetched_at) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY event_id ORDER BY fetched_at, page_id, pos)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id FROM event_pages ORDER BY run_id DESC LIMIT 2),
+  r AS (SELECT max(run_id) AS new_run, CASE WHEN count(*) = 2 THEN min(run_id) ELSE max(run_id) END AS old_run
+        FROM runs),
+  f AS (SELECT * FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL),
+  snap AS (SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY run_id, event_id
+             ORDER BY fetched_at DESC, page_id DESC, pos) AS _r FROM f) WHERE _r = 1),
+  o AS (SELECT * FROM snap WHERE run_id = (SELECT old_run FROM r)),
+  n AS (SELECT * FROM snap WHERE run_id = (SELECT new_run FROM r)),
+  j AS (SELECT coalesce(o.event_id, n.event_id) AS event_id,
+    CASE WHEN o.event_id IS NULL THEN 'added' WHEN n.event_id IS NULL THEN 'removed'
+         WHEN o.event_name IS DISTINCT FROM n.event_name OR o.event_type IS DISTINCT FROM n.event_type
+           OR o.trans_min IS DISTINCT FROM n.trans_min OR o.trans_max IS DISTINCT FROM n.trans_max
+           OR o.pub_sale_start IS DISTINCT FROM n.pub_sale_start OR o.pub_sale_end IS DISTINCT FROM n.pub_sale_end
+           OR o.event_date IS DISTINCT FROM n.event_date OR o.event_promoter IS DISTINCT FROM n.event_promoter
+         THEN 'changed' END AS change,
+    o.trans_min AS old_min, o.trans_max AS old_max, n.trans_min AS new_min, n.trans_max AS new_max
+    FROM o FULL OUTER JOIN n ON o.event_id = n.event_id)
+SELECT * FROM j WHERE change IS NOT NULL
+"""

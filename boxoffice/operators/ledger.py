@@ -141,3 +141,29 @@ def ledger_verify(stored: DataFrame, availability: DataFrame) -> DataFrame:
     reasons = F.array(*[F.lit(r) for r in VERIFY_REASONS])
     return first.select("eventId", F.col("_f.index").alias("first_bad_index"),
                         F.element_at(reasons, F.col("_f._rank") + 1).alias("reason"))
+
+
+# Reference SQL (DuckDB): the chain as a recursive query, block by block.
+LEDGER_CHAIN_SQL = """
+WITH RECURSIVE r AS (
+  SELECT eventId, ts, sha256(eventId || '|' || status || '|' || resaleStatus || '|' || run_id || '|' || ts) AS payload,
+    row_number() OVER (PARTITION BY eventId ORDER BY checked_at, run_id, status, resaleStatus) AS idx
+  FROM (SELECT *, strftime(timezone('UTC', checked_at), '%Y-%m-%d %H:%M:%S.%f') AS ts FROM availability)),
+chain AS (
+  SELECT eventId, idx, ts, payload, '0' AS previous_hash,
+    sha256('{"index": ' || idx || ', "payload": "' || payload || '", "previous_hash": "0", "timestamp": "'
+           || ts || '"}') AS block_hash
+  FROM r WHERE idx = 1
+  UNION ALL
+  SELECT r.eventId, r.idx, r.ts, r.payload, c.block_hash,
+    sha256('{"index": ' || r.idx || ', "payload": "' || r.payload || '", "previous_hash": "' || c.block_hash
+           || '", "timestamp": "' || r.ts || '"}')
+  FROM r JOIN chain c ON r.eventId = c.eventId AND r.idx = c.idx + 1)
+SELECT eventId, CAST(idx AS BIGINT) AS index, ts AS timestamp, payload, previous_hash, block_hash FROM chain
+"""
+
+LEDGER_HEAD_SQL = f"""
+SELECT eventId, index, timestamp, block_hash FROM (
+  SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY index DESC) AS _r FROM ({LEDGER_CHAIN_SQL}))
+WHERE _r = 1
+"""

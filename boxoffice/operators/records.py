@@ -219,3 +219,125 @@ def clean_events(pages: DataFrame) -> DataFrame:
     ok = ~F.exists(F.array(*_record_violations(rec)), lambda x: x)
     return event_records(pages).where(ok) \
         .select("page_id", "pos", "run_id", "fetched_at", *event_columns(rec)).select(*FLAT_EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the flat tables, over views named after the raw tables.
+# It reads the bodies with DuckDB's own JSON functions, so it shares no parsing
+# logic with the variant paths above.
+
+def _first_or_self_sql(field: str, leaf: str) -> str:
+    return (f"CASE json_type(e, '$.{field}') "
+            f"WHEN 'ARRAY' THEN json_extract_string(e, '$.{field}[0].{leaf}') "
+            f"WHEN 'OBJECT' THEN json_extract_string(e, '$.{field}.{leaf}') END")
+
+
+def _ts_sql(text: str) -> str:
+    return f"TRY_CAST({text} AS TIMESTAMPTZ)"
+
+
+FLAT_EVENTS_SQL = f"""
+WITH pages AS (
+  SELECT page_id, run_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
+  FROM event_pages WHERE json_valid(body) AND json_type(body, '$._embedded.events') = 'ARRAY'
+), recs AS (
+  SELECT page_id, run_id, fetched_at, unnest(recs) AS e, unnest(range(len(recs))) AS pos FROM pages
+)
+SELECT page_id, CAST(pos AS INTEGER) AS pos, run_id, fetched_at,
+  json_extract_string(e, '$.id') AS event_id,
+  json_extract_string(e, '$.name') AS event_name,
+  {_first_or_self_sql('classifications', 'genre.name')} AS event_type,
+  TRY_CAST({_first_or_self_sql('priceRanges', 'min')} AS DOUBLE) AS trans_min,
+  TRY_CAST({_first_or_self_sql('priceRanges', 'max')} AS DOUBLE) AS trans_max,
+  {_ts_sql(_first_or_self_sql('sales.presales', 'startDateTime'))} AS presale_start,
+  {_ts_sql(_first_or_self_sql('sales.presales', 'endDateTime'))} AS presale_end,
+  {_ts_sql("json_extract_string(e, '$.sales.public.startDateTime')")} AS pub_sale_start,
+  {_ts_sql("json_extract_string(e, '$.sales.public.endDateTime')")} AS pub_sale_end,
+  CASE WHEN regexp_full_match({_first_or_self_sql('dates', 'start.localDate')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST({_first_or_self_sql('dates', 'start.localDate')} AS DATE) END AS event_date,
+  json_extract_string(e, '$.promoter.name') AS event_promoter,
+  list_transform(json_extract(e, '$._embedded.attractions[*]'), lambda a: json_extract_string(a, '$.id'))
+    AS event_attraction_ids
+FROM recs
+"""
+
+FLAT_ATTRACTIONS_SQL = """
+WITH pages AS (
+  SELECT page_id, run_id, fetched_at, json_extract(body, '$._embedded.attractions[*]') AS recs
+  FROM attraction_pages WHERE json_valid(body) AND json_type(body, '$._embedded.attractions') = 'ARRAY'
+), recs AS (
+  SELECT page_id, run_id, fetched_at, unnest(recs) AS e, unnest(range(len(recs))) AS pos FROM pages
+)
+SELECT page_id, CAST(pos AS INTEGER) AS pos, run_id, fetched_at,
+  json_extract_string(e, '$.id') AS attraction_id,
+  json_extract_string(e, '$.name') AS attraction_name,
+  TRY_CAST(json_extract_string(e, '$.upcomingEvents._total') AS BIGINT) AS total_upcoming_attraction_events,
+  TRY_CAST(json_extract_string(e, '$.upcomingEvents.ticketmaster') AS BIGINT)
+    AS upcoming_attraction_ticketmaster_events,
+  CASE WHEN json_type(e, '$.classifications') = 'ARRAY'
+       THEN json_extract_string(e, '$.classifications[0].genre.name') END AS attraction_genre
+FROM recs
+"""
+
+UNNEST_EVENT_RECORDS_SQL = f"""
+SELECT page_id, run_id, pos,
+  CAST(row_number() OVER (ORDER BY fetched_at, page_id, pos) - 1 AS BIGINT) AS ordinal, event_id
+FROM ({FLAT_EVENTS_SQL})
+"""
+
+EVENT_ATTRACTION_LINKS_SQL = f"""
+WITH f AS ({FLAT_EVENTS_SQL})
+SELECT page_id, pos, CAST(i - 1 AS INTEGER) AS link_pos, event_id, event_attraction_ids[i] AS attraction_id
+FROM f, range(1, len(event_attraction_ids) + 1) t(i)
+"""
+
+_RECORDS_SQL = """
+WITH pages AS (
+  SELECT page_id, run_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
+  FROM event_pages WHERE json_valid(body) AND json_type(body, '$._embedded.events') = 'ARRAY'
+), recs AS (
+  SELECT page_id, run_id, fetched_at, unnest(recs) AS e, unnest(range(len(recs))) AS pos FROM pages
+)
+"""
+
+
+def _list_or_object_sql(path: str) -> str:
+    return (f"CASE json_type(e, '{path}') WHEN 'ARRAY' THEN json_extract(e, '{path}[*]') "
+            f"WHEN 'OBJECT' THEN [json_extract(e, '{path}')] END")
+
+
+EVENT_PRICE_RANGES_SQL = _RECORDS_SQL + f"""
+, lists AS (SELECT page_id, CAST(pos AS INTEGER) AS pos, json_extract_string(e, '$.id') AS event_id,
+                   {_list_or_object_sql('$.priceRanges')} AS l FROM recs)
+SELECT page_id, pos, CAST(i - 1 AS INTEGER) AS range_idx, event_id,
+  json_extract_string(l[i], '$.type') AS range_type, json_extract_string(l[i], '$.currency') AS currency,
+  TRY_CAST(json_extract_string(l[i], '$.min') AS DOUBLE) AS min_price,
+  TRY_CAST(json_extract_string(l[i], '$.max') AS DOUBLE) AS max_price
+FROM lists, range(1, len(l) + 1) t(i)
+"""
+
+EVENT_PRESALES_SQL = _RECORDS_SQL + f"""
+, lists AS (SELECT page_id, CAST(pos AS INTEGER) AS pos, json_extract_string(e, '$.id') AS event_id,
+                   {_list_or_object_sql('$.sales.presales')} AS l FROM recs)
+SELECT page_id, pos, CAST(i - 1 AS INTEGER) AS presale_idx, event_id,
+  json_extract_string(l[i], '$.name') AS presale_name,
+  TRY_CAST(json_extract_string(l[i], '$.startDateTime') AS TIMESTAMPTZ) AS presale_start,
+  TRY_CAST(json_extract_string(l[i], '$.endDateTime') AS TIMESTAMPTZ) AS presale_end,
+  CAST(length(json_extract_string(l[i], '$.description')) AS INTEGER) AS description_chars
+FROM lists, range(1, len(l) + 1) t(i)
+"""
+
+
+def _quarantine_sql(table: str, resource: str) -> str:
+    return f"""
+SELECT '{resource}' AS resource, page_id, run_id,
+  CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+       WHEN json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'fault') THEN 'fault'
+       WHEN coalesce(json_type(body, '$._embedded.{resource}') <> 'ARRAY', true)
+            OR json_array_length(body, '$._embedded.{resource}') = 0 THEN 'no_records' END AS reason
+FROM {table}"""
+
+
+PAGE_QUARANTINE_SQL = f"""
+SELECT * FROM ({_quarantine_sql('event_pages', 'events')}
+               UNION ALL {_quarantine_sql('attraction_pages', 'attractions')}) WHERE reason IS NOT NULL
+"""

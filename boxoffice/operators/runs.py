@@ -53,3 +53,23 @@ def request_plan(event_pages: DataFrame) -> DataFrame:
     """The relative request every saved event page came from; no key appears."""
     return event_pages.select("page_id", event_search_request(
         F.col("page_size"), F.col("page_no"), F.col("keyword"), F.col("country")).alias("request"))
+
+
+# Reference SQL (DuckDB).
+REQUEST_PLAN_SQL = """
+SELECT page_id, 'discovery/v2/events.json?' || concat_ws('&', 'size=' || page_size, 'page=' || page_no,
+  CASE WHEN keyword IS NOT NULL THEN 'keyword=' || url_encode(keyword) END,
+  CASE WHEN country IS NOT NULL THEN 'countryCode=' || country END) AS request
+FROM event_pages
+"""
+
+RUN_CALENDAR_SQL = """
+WITH e AS (SELECT run_id, count(*) AS n FROM event_pages GROUP BY run_id),
+     a AS (SELECT run_id, count(*) AS n FROM attraction_pages GROUP BY run_id),
+     v AS (SELECT run_id, count(*) AS n FROM availability GROUP BY run_id),
+     ids AS (SELECT run_id FROM e UNION SELECT run_id FROM a UNION SELECT run_id FROM v)
+SELECT ids.run_id, CAST(strptime(ids.run_id, '%Y%m%d_%H%M%S') AS TIMESTAMP) AT TIME ZONE 'UTC' AS run_at,
+  strftime(strptime(ids.run_id, '%Y%m%d_%H%M%S'), '%Y_%m_%d_%H%M%S') AS stamp_alt,
+  coalesce(e.n, 0) AS event_pages, coalesce(a.n, 0) AS attraction_pages, coalesce(v.n, 0) AS availability_rows
+FROM ids LEFT JOIN e USING (run_id) LEFT JOIN a USING (run_id) LEFT JOIN v USING (run_id)
+"""
