@@ -57,3 +57,28 @@ def add_ordinal(records: DataFrame, page_key: str, page_order: list[str], pos: s
         .drop("_offset")
 
 
+
+
+def number_rows(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... by ``order``, without gathering rows in one task.
+
+    Rows are range partitioned and sorted on ``order``; each row's place within its
+    range comes from ``monotonically_increasing_id`` (whose low bits count rows of
+    a partition in order), and each range's start is the sum of the sizes of the
+    ranges before it, a table with one row per range. The sorted rows are
+    checkpointed so the ranges and in-range places cannot change between the two
+    uses. Ties in ``order`` are numbered in an arbitrary but fixed order.
+    """
+    spark = df.sparkSession
+    enable_checkpoints(spark)
+    n_ranges = max(1, spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order) \
+        .withColumn("_range", F.spark_partition_id()) \
+        .withColumn("_place", F.monotonically_increasing_id() - (F.spark_partition_id().cast("bigint") * (1 << 33))) \
+        .checkpoint()
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    return ranged.join(F.broadcast(starts), "_range") \
+        .withColumn(name, (F.col("_start") + F.col("_place")).cast("bigint")) \
+        .drop("_range", "_place", "_start")

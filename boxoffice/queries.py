@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from .functions.fingerprint import fingerprint
 from .operators import approx, availability as av, counters, events as ev, filters, graph, joins
-from .operators import latest, ledger, records, runs
+from .operators import latest, ledger, legacy, records, runs
 from .operators.ordering import add_ordinal
+from .plans import parse, warehouse
 from .schemas import EVENT_CONTENT_COLUMNS
+from .settings import scratch_dir
+from .sinks.files import archive_bodies, read_archive
+from .sinks.store import FileStore
 from .sources import tables
 
 # Inputs ------------------------------------------------------------------------------------------
@@ -419,3 +423,58 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events producing a large share of production readings."""
     return approx.heavy_events(tables.counter_readings(spark, data_dir))
+
+
+# Whole jobs and sinks ----------------------------------------------------------------------------
+# Each job writes under ``out_root``, by default a fresh folder under the session's
+# checkpoint folder, and returns the table its contract names, read back from what it wrote.
+
+
+def fetch_flatten_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Parse job over the saved pages; returns the flat event table as written."""
+    out_root = out_root or scratch_dir(spark, "parse")
+    return parse.fetch_flatten_job(spark, tables.event_pages(spark, data_dir),
+                                   tables.attraction_pages(spark, data_dir), out_root)
+
+
+def raw_page_archive(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Archive every body; returns bodies and bytes per archive folder, read back from the archive."""
+    out_root = out_root or scratch_dir(spark, "archive")
+    archive_bodies(parse.raw_pages(tables.event_pages(spark, data_dir, spread=False),
+                                   tables.attraction_pages(spark, data_dir, spread=False)), out_root)
+    return parse.archive_summary(read_archive(spark, out_root))
+
+
+def warehouse_publish_job(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                          out_root: str | None = None) -> DataFrame:
+    """Publish one run (by default the latest) and return its joined table as stored."""
+    run_id = run_id or latest_run(spark, data_dir)
+    root = out_root or scratch_dir(spark, "store")
+    store = FileStore(spark, f"{root}/tables", f"{root}/csv")
+    return warehouse.publish_run(store, flat_events(spark, data_dir), flat_attractions(spark, data_dir),
+                                 tables.availability(spark, data_dir), run_id)
+
+
+def run_table_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish every run that has event pages; returns rows stored per table and run."""
+    root = out_root or scratch_dir(spark, "store")
+    store = FileStore(spark, f"{root}/tables", f"{root}/csv")
+    runs_with_pages = tables.event_pages(spark, data_dir, spread=False).select("run_id").distinct()
+    warehouse.publish_runs(store, runs_with_pages, flat_events(spark, data_dir),
+                           flat_attractions(spark, data_dir), tables.availability(spark, data_dir))
+    return store.table_counts()
+
+
+def events_csv_legacy(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                      out_root: str | None = None) -> DataFrame:
+    """One run's events in the legacy CSV values, written as one CSV file and read back."""
+    from .sinks.files import CSV_OPTIONS
+
+    run_id = run_id or latest_run(spark, data_dir)
+    out = out_root or scratch_dir(spark, "legacy-csv")
+    pages = tables.event_pages(spark, data_dir).where(F.col("run_id") == F.lit(run_id))
+    numbered = add_ordinal(legacy.legacy_events(pages), "page_id", ["fetched_at", "page_id"], name="idx")
+    numbered.select(F.col("idx").alias(""), *legacy.LEGACY_EVENT_COLUMNS).orderBy(F.col("``")) \
+        .coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+    schema = "idx bigint, " + ", ".join(f"{c} string" for c in legacy.LEGACY_EVENT_COLUMNS)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(out)
