@@ -16,11 +16,15 @@ from .operators import approx, availability as av, counters, events as ev, filte
 from .operators import latest, ledger, legacy, records, runs
 from .operators.ordering import add_ordinal
 from .plans import parse, warehouse
-from .schemas import EVENT_CONTENT_COLUMNS
+from .schemas import COUNTER_READINGS, EVENT_CONTENT_COLUMNS
 from .settings import scratch_dir
 from .sinks.files import archive_bodies, read_archive
 from .sinks.store import FileStore
 from .sources import tables
+from .streaming import availability as stream_availability
+from .streaming import counters as stream_counters
+from .streaming import pages as stream_pages
+from .streaming.runner import table_source
 
 # Inputs ------------------------------------------------------------------------------------------
 
@@ -478,3 +482,61 @@ def events_csv_legacy(spark: SparkSession, data_dir: str, run_id: str | None = N
         .coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
     schema = "idx bigint, " + ", ".join(f"{c} string" for c in legacy.LEGACY_EVENT_COLUMNS)
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(out)
+
+
+# Streaming jobs --------------------------------------------------------------------------------
+# Each job streams its table (or ``source``, a folder where files land) to the end of what is
+# there now, keeping its checkpoint under ``out_root``; calling it again with the same
+# ``out_root`` resumes after the last committed batch. Each returns the table the job keeps.
+
+
+def _stream_root(spark: SparkSession, name: str, out_root: str | None) -> str:
+    return out_root or scratch_dir(spark, name)
+
+
+def streaming_counter_dedup(spark: SparkSession, data_dir: str, source: str | None = None,
+                            out_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every counter reading written once, from a stream of readings."""
+    root = _stream_root(spark, "counter-dedup", out_root)
+    stream_counters.run_counter_dedup(spark, source or table_source(data_dir, "counter_readings"),
+                                      f"{root}/readings", f"{root}/checkpoint", max_files_per_trigger)
+    return spark.read.schema(COUNTER_READINGS).parquet(f"{root}/readings")
+
+
+def streaming_hourly_throughput(spark: SparkSession, data_dir: str, source: str | None = None,
+                                out_root: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly counter totals from a stream, readings later than two hours after their hour dropped."""
+    root = _stream_root(spark, "hourly-throughput", out_root)
+    stream_counters.run_hourly_throughput(spark, source or table_source(data_dir, "counter_readings"),
+                                          f"{root}/out", f"{root}/checkpoint", max_files_per_trigger)
+    return stream_counters.hourly_totals(spark.read.parquet(f"{root}/out/partials"))
+
+
+def streaming_latest_availability(spark: SparkSession, data_dir: str, source: str | None = None,
+                                  out_root: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current availability of every event, upserted batch by batch from a stream of records."""
+    root = _stream_root(spark, "latest-availability", out_root)
+    stream_availability.run_latest_availability(spark, source or table_source(data_dir, "availability"),
+                                                f"{root}/current", f"{root}/checkpoint", max_files_per_trigger)
+    return stream_availability.current_availability(spark, f"{root}/current")
+
+
+def streaming_flatten_events(spark: SparkSession, data_dir: str, source: str | None = None,
+                             out_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Flat event rows from a stream of saved pages; pages without records go to the quarantine."""
+    root = _stream_root(spark, "flatten-events", out_root)
+    stream_pages.run_flatten_events(spark, source or table_source(data_dir, "event_pages"), f"{root}/out",
+                                    f"{root}/checkpoint", max_files_per_trigger)
+    return stream_pages.read_flat_events(spark, f"{root}/out")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, source: str | None = None,
+                        out_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly saved pages flattened and joined to their run's availability, written per run."""
+    root = _stream_root(spark, "refresh", out_root)
+    stream_pages.run_incremental_refresh(spark, source or table_source(data_dir, "event_pages"),
+                                         tables.availability(spark, data_dir), f"{root}/joined",
+                                         f"{root}/checkpoint", max_files_per_trigger)
+    return stream_pages.read_refreshed(spark, f"{root}/joined")
