@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .joins import join_event_inventory
 from .latest import latest_per_key
+from .ordering import with_previous
 from .records import FLAT_EVENTS_SQL
 
 AVAILABILITY_COLUMNS = ["eventId", "status", "resaleStatus", "run_id", "checked_at"]
@@ -32,15 +33,13 @@ def availability_transitions(availability: DataFrame) -> DataFrame:
     ``status``, ``resaleStatus``.
     """
     rows = availability.select(*AVAILABILITY_COLUMNS).distinct()
-    w = Window.partitionBy("eventId").orderBy("checked_at", "run_id", "status", "resaleStatus")
-    prev = rows.withColumn("prev_status", F.lag("status").over(w)) \
-        .withColumn("prev_resale", F.lag("resaleStatus").over(w)) \
-        .withColumn("_n", F.row_number().over(w))
-    changed = (F.col("_n") == 1) | ~F.col("prev_status").eqNullSafe(F.col("status")) \
-        | ~F.col("prev_resale").eqNullSafe(F.col("resaleStatus"))
-    return prev.where(changed).select("eventId", "checked_at", "run_id", "prev_status", "prev_resale",
-                                      "status", "resaleStatus")
-
+    marked = with_previous(rows, ["eventId"], ["checked_at", "run_id", "status", "resaleStatus"],
+                           ["status", "resaleStatus"])
+    changed = F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.struct("status", "resaleStatus"))
+    return marked.where(changed).select("eventId", "checked_at", "run_id",
+                                        F.col("_prev.status").alias("prev_status"),
+                                        F.col("_prev.resaleStatus").alias("prev_resale"),
+                                        "status", "resaleStatus")
 
 def sellout_first_seen(availability: DataFrame) -> DataFrame:
     """When each event was first seen sold out, in which run, and how many runs came before."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordering import with_previous
 from .records import FLAT_ATTRACTIONS_SQL, FLAT_EVENTS_SQL
 
 
@@ -86,10 +87,11 @@ def price_history(flat_events: DataFrame) -> DataFrame:
     """
     recs = flat_events.where(F.col("event_id").isNotNull()) \
         .select("event_id", "fetched_at", "page_id", "pos", "trans_min", "trans_max")
-    w = Window.partitionBy("event_id").orderBy("fetched_at", "page_id", "pos")
-    starts = recs.withColumn("_prev", F.lag(F.struct("trans_min", "trans_max")).over(w)) \
-        .withColumn("_first", F.row_number().over(w) == 1) \
-        .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.struct("trans_min", "trans_max")))
+    # Change points are found without gathering an event's records in one task;
+    # only the versions, far fewer than the records, are numbered per event.
+    marked = with_previous(recs, ["event_id"], ["fetched_at", "page_id", "pos"], ["trans_min", "trans_max"])
+    starts = marked.where(F.col("_prev").isNull()
+                          | ~F.col("_prev").eqNullSafe(F.struct("trans_min", "trans_max")))
     return _number_versions(starts)
 
 

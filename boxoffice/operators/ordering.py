@@ -82,3 +82,41 @@ def number_rows(df: DataFrame, order: list[str], name: str = "row_number") -> Da
     return ranged.join(F.broadcast(starts), "_range") \
         .withColumn(name, (F.col("_start") + F.col("_place")).cast("bigint")) \
         .drop("_range", "_place", "_start")
+
+
+def range_count(spark) -> int:
+    """How many ranges to cut a table into: the larger of task slots and shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, spark.sparkContext.defaultParallelism, shuffle)
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                  prev: str = "_prev") -> DataFrame:
+    """Add ``prev``: a struct of ``values`` from the row before within the same ``keys``.
+
+    ``order`` must break all ties within a key; ``prev`` is NULL for the first row
+    of a key. Rows are range partitioned on ``keys + order`` rather than hashed on
+    ``keys``, so a key holding a large share of the rows is split over many ranges
+    and no task sorts all of it. Inside a range the previous row comes from a
+    window over ``(range, keys)``. Only the first row of a range can have its
+    predecessor in an earlier range; it takes the last row of the nearest earlier
+    non-empty range when that row has the same key, from a table with one row
+    per range.
+    """
+    spark = df.sparkSession
+    sort_cols = [*keys, *order]
+    ranged = df.repartitionByRange(range_count(spark), *sort_cols).withColumn("_range", F.spark_partition_id())
+    bounds = ranged.groupBy("_range").agg(
+        F.min(F.struct(*sort_cols)).alias("_first"),
+        F.max(F.struct(*sort_cols, F.struct(*values).alias("_v"))).alias("_last"))
+    # One row per non-empty range, so its size is bounded by the range count.
+    bounds = bounds.select("_range", "_first", F.lag("_last").over(Window.orderBy("_range")).alias("_before"))
+    inner = Window.partitionBy("_range", *keys).orderBy(*order)
+    is_first = F.struct(*sort_cols).eqNullSafe(F.col("_first"))
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(f"_before.{k}").eqNullSafe(F.col(k))
+    carried = F.when(is_first & F.col("_before").isNotNull() & same_key, F.col("_before._v"))
+    return ranged.join(F.broadcast(bounds), "_range") \
+        .withColumn(prev, F.coalesce(F.lag(F.struct(*values)).over(inner), carried)) \
+        .drop("_range", "_first", "_before")
