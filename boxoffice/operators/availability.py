@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_event_inventory
 from .latest import latest_per_key
 from .ordering import with_previous
 from .records import FLAT_EVENTS_SQL
@@ -63,12 +62,23 @@ def availability_status_pairs(availability: DataFrame) -> DataFrame:
 
 
 def genre_availability_share(flat_events: DataFrame, availability: DataFrame) -> DataFrame:
-    """Per run and genre, the share of joined records whose tickets were scarce or gone."""
-    joined = join_event_inventory(flat_events, availability, ["run_id", "event_type"])
+    """Per run and genre, the share of joined records whose tickets were scarce or gone.
+
+    The counts equal those of ``join_event_inventory`` followed by a group-by, but
+    both sides are first counted per (run, event), so the join sees one row per
+    event and run on each side and an event with many records and lookups never
+    multiplies into a product of rows.
+    """
+    records = flat_events.groupBy("run_id", "event_id", "event_type").agg(F.count(F.lit(1)).alias("_e"))
+    looked = availability.groupBy(F.col("eventId").alias("event_id"), "run_id").agg(
+        F.count(F.lit(1)).alias("_a"),
+        F.count(F.when(F.col("status") == F.lit(SCARCE), 1)).alias("_s"),
+        F.count(F.when(F.col("status") == F.lit(SOLD_OUT), 1)).alias("_g"))
+    joined = records.join(looked, ["event_id", "run_id"], "inner")
     return joined.groupBy("run_id", "event_type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("status") == F.lit(SCARCE), 1)).alias("scarce"),
-        F.count(F.when(F.col("status") == F.lit(SOLD_OUT), 1)).alias("gone"),
+        F.sum(F.col("_e") * F.col("_a")).alias("n_rows"),
+        F.sum(F.col("_e") * F.col("_s")).alias("scarce"),
+        F.sum(F.col("_e") * F.col("_g")).alias("gone"),
     ).withColumn("low_share", (F.col("scarce") + F.col("gone")) / F.col("n_rows"))
 
 
