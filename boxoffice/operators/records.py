@@ -156,13 +156,18 @@ def page_quarantine(pages: DataFrame, resource: str) -> DataFrame:
     top-level object has a ``fault`` key; otherwise ``no_records`` when the record
     list is absent or empty. Exactly the pages ``page_records`` gives no rows for.
     """
-    v = N.parse_body(F.col("body"))
-    recs = N.records(v, resource)
-    top = N.get(v, "$", "map<string,variant>")
+    # The body is parsed in its own projection so that the three tests below
+    # read one parsed value instead of each parsing the body again.
+    parsed = pages.select("page_id", "run_id", N.parse_body(F.col("body")).alias("_v"))
+    v = F.col("_v")
+    # A key that is present holds a variant even when its JSON value is null, so
+    # these tests see the key itself; indexing an object rather than a list gives NULL.
+    has_fault = N.get(v, "$.fault", "variant").isNotNull()
+    has_records = N.get(v, f"$._embedded.{resource}[0]", "variant").isNotNull()
     reason = (F.when(v.isNull(), F.lit("invalid_json"))
-              .when(F.coalesce(F.map_contains_key(top, F.lit("fault")), F.lit(False)), F.lit("fault"))
-              .when(F.coalesce(F.size(recs), F.lit(0)) <= 0, F.lit("no_records")))
-    return pages.select(F.lit(resource).alias("resource"), "page_id", "run_id", reason.alias("reason")) \
+              .when(has_fault, F.lit("fault"))
+              .when(~has_records, F.lit("no_records")))
+    return parsed.select(F.lit(resource).alias("resource"), "page_id", "run_id", reason.alias("reason")) \
         .where(F.col("reason").isNotNull())
 
 
