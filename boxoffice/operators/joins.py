@@ -74,6 +74,27 @@ def events_missing_availability(flat_events: DataFrame, availability: DataFrame)
     return per_event.join(seen, "event_id", "left_anti")
 
 
+def lookup_coverage(flat_events: DataFrame, availability: DataFrame) -> DataFrame:
+    """Per run, how many searched events the availability lookup answered.
+
+    ``searched``: distinct event ids of the run's records; ``answered``: those with
+    at least one availability row of the same run; ``missing``: the rest;
+    ``orphans``: distinct availability ids of the run that match no searched
+    event; ``coverage``: answered / searched (NULL without searched events). Both
+    sides are reduced to distinct (run, id) before they meet.
+    """
+    searched = flat_events.where(F.col("event_id").isNotNull()) \
+        .select("run_id", "event_id").distinct().withColumn("_s", F.lit(True))
+    answered = availability.where(F.col("eventId").isNotNull()) \
+        .select("run_id", F.col("eventId").alias("event_id")).distinct().withColumn("_a", F.lit(True))
+    both = searched.join(answered, ["run_id", "event_id"], "full_outer")
+    s, a = F.col("_s").isNotNull(), F.col("_a").isNotNull()
+    counts = both.groupBy("run_id").agg(
+        F.count(F.when(s, 1)).alias("searched"), F.count(F.when(s & a, 1)).alias("answered"),
+        F.count(F.when(s & ~a, 1)).alias("missing"), F.count(F.when(~s & a, 1)).alias("orphans"))
+    return counts.withColumn("coverage", F.when(F.col("searched") > 0, F.col("answered") / F.col("searched")))
+
+
 def orphan_availability(availability: DataFrame, flat_events: DataFrame) -> DataFrame:
     """Availability ids that match no saved event, flagging case-only matches."""
     per_id = availability.groupBy("eventId").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -103,6 +124,18 @@ def case_collision_ids(flat_events: DataFrame, availability: DataFrame,
 
 
 # Reference SQL (DuckDB).
+LOOKUP_COVERAGE_SQL = f"""
+WITH s AS (SELECT DISTINCT run_id, event_id FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL),
+  a AS (SELECT DISTINCT run_id, eventId AS event_id FROM availability WHERE eventId IS NOT NULL),
+  b AS (SELECT coalesce(s.run_id, a.run_id) AS run_id, s.event_id IS NOT NULL AS _s, a.event_id IS NOT NULL AS _a
+        FROM s FULL OUTER JOIN a ON s.run_id = a.run_id AND s.event_id = a.event_id)
+SELECT run_id, count(*) FILTER (WHERE _s) AS searched, count(*) FILTER (WHERE _s AND _a) AS answered,
+  count(*) FILTER (WHERE _s AND NOT _a) AS missing, count(*) FILTER (WHERE _a AND NOT _s) AS orphans,
+  CASE WHEN count(*) FILTER (WHERE _s) > 0
+       THEN (count(*) FILTER (WHERE _s AND _a)) / (count(*) FILTER (WHERE _s)) END AS coverage
+FROM b GROUP BY run_id
+"""
+
 JOIN_EVENT_INVENTORY_SQL = f"""
 SELECT f.page_id, f.pos, f.run_id, f.event_id, f.event_name, f.trans_min, f.trans_max, f.event_date,
   a.status, a.resaleStatus

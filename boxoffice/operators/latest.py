@@ -77,31 +77,44 @@ def snapshot_diff(flat_events: DataFrame, old_run: str, new_run: str) -> DataFra
         .where(F.col("change").isNotNull())
 
 
+def value_history(records: DataFrame, key: str, values: list[str],
+                  order: tuple[str, ...] = ("fetched_at", "page_id", "pos")) -> DataFrame:
+    """A slowly changing history of ``values`` per ``key``.
+
+    Records of a key are taken in ``order``; a version starts at the first record
+    and wherever ``values`` differ from the record before (NULL equals NULL). One
+    row per version: ``key, version, *values, valid_from`` (the first column of
+    ``order`` at the version's start), ``valid_to`` (start of the next version,
+    NULL for the last) and ``is_current``. Change points are found without
+    gathering a key's records in one task; only the versions, far fewer than the
+    records, are numbered per key.
+    """
+    recs = records.where(F.col(key).isNotNull()).select(key, *order, *values)
+    marked = with_previous(recs, [key], list(order), values)
+    starts = marked.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.struct(*values)))
+    v = Window.partitionBy(key).orderBy(*order)
+    return starts.select(
+        key, F.row_number().over(v).cast("int").alias("version"), *values,
+        F.col(order[0]).alias("valid_from"), F.lead(order[0]).over(v).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def price_history(flat_events: DataFrame) -> DataFrame:
-    """A slowly changing history of each event's price range.
+    """A slowly changing history of each event's price range ``(trans_min, trans_max)``.
 
-    Records of an event are taken in ``fetched_at, page_id, pos`` order; a version
-    starts at the first record and wherever ``(trans_min, trans_max)`` differs from
-    the record before (NULL equals NULL). One row per version with ``valid_from``,
-    ``valid_to`` (start of the next version, NULL for the last) and ``is_current``.
+    See ``value_history``; records are ordered by ``fetched_at, page_id, pos``.
     """
-    recs = flat_events.where(F.col("event_id").isNotNull()) \
-        .select("event_id", "fetched_at", "page_id", "pos", "trans_min", "trans_max")
-    # Change points are found without gathering an event's records in one task;
-    # only the versions, far fewer than the records, are numbered per event.
-    marked = with_previous(recs, ["event_id"], ["fetched_at", "page_id", "pos"], ["trans_min", "trans_max"])
-    starts = marked.where(F.col("_prev").isNull()
-                          | ~F.col("_prev").eqNullSafe(F.struct("trans_min", "trans_max")))
-    return _number_versions(starts)
+    return value_history(flat_events, "event_id", ["trans_min", "trans_max"])
 
 
-def _number_versions(starts: DataFrame) -> DataFrame:
-    v = Window.partitionBy("event_id").orderBy("fetched_at", "page_id", "pos")
-    return starts.select(
-        "event_id", F.row_number().over(v).cast("int").alias("version"), "trans_min", "trans_max",
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(v).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+def attraction_upcoming_history(flat_attractions: DataFrame) -> DataFrame:
+    """A slowly changing history of each attraction's declared upcoming-event counts.
+
+    One row per period during which ``total_upcoming_attraction_events`` and
+    ``upcoming_attraction_ticketmaster_events`` stayed the same; see ``value_history``.
+    """
+    return value_history(flat_attractions, "attraction_id",
+                         ["total_upcoming_attraction_events", "upcoming_attraction_ticketmaster_events"])
 
 
 def merge_price_history(history: DataFrame, flat_events: DataFrame) -> DataFrame:
@@ -148,6 +161,27 @@ SELECT * EXCLUDE (_r) FROM (
   FROM ({FLAT_ATTRACTIONS_SQL}) WHERE attraction_id IS NOT NULL) WHERE _r = 1
 """
 
+def value_history_sql(source_sql: str, key: str, values: list[str]) -> str:
+    """Reference SQL (DuckDB) of ``value_history`` over the rows of ``source_sql``."""
+    vals = ", ".join(values)
+    lags = ", ".join(f"lag({c}) OVER w AS _p_{c}" for c in values)
+    differs = " OR ".join(f"_p_{c} IS DISTINCT FROM {c}" for c in values)
+    return f"""
+WITH r AS (
+  SELECT {key}, fetched_at, page_id, pos, {vals}, {lags}, row_number() OVER w AS _n
+  FROM ({source_sql}) WHERE {key} IS NOT NULL
+  WINDOW w AS (PARTITION BY {key} ORDER BY fetched_at, page_id, pos)),
+s AS (SELECT * FROM r WHERE _n = 1 OR {differs})
+SELECT {key}, CAST(row_number() OVER w AS INTEGER) AS version, {vals},
+  fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to, lead(fetched_at) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY {key} ORDER BY fetched_at, page_id, pos)
+"""
+
+
+ATTRACTION_UPCOMING_HISTORY_SQL = value_history_sql(
+    FLAT_ATTRACTIONS_SQL, "attraction_id",
+    ["total_upcoming_attraction_events", "upcoming_attraction_ticketmaster_events"])
+
 PRICE_HISTORY_SQL = f"""
 WITH r AS (
   SELECT event_id, fetched_at, page_id, pos, trans_min, trans_max,

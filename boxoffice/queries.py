@@ -173,6 +173,11 @@ def event_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.price_history(flat_events(spark, data_dir))
 
 
+def attraction_upcoming_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods during which each attraction's declared upcoming-event counts stayed the same."""
+    return latest.attraction_upcoming_history(flat_attractions(spark, data_dir))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str, old_run: str | None = None,
                   new_run: str | None = None) -> DataFrame:
     """Events added, removed or changed between two runs; by default the two latest."""
@@ -222,6 +227,11 @@ def events_missing_availability(spark: SparkSession, data_dir: str) -> DataFrame
     return joins.events_missing_availability(flat_events(spark, data_dir), tables.availability(spark, data_dir))
 
 
+def lookup_coverage_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, searched events, how many the lookup answered or missed, and orphan ids."""
+    return joins.lookup_coverage(flat_events(spark, data_dir), tables.availability(spark, data_dir))
+
+
 def orphan_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability ids that match no saved event."""
     return joins.orphan_availability(tables.availability(spark, data_dir), flat_events(spark, data_dir))
