@@ -127,21 +127,21 @@ def merge_price_history(history: DataFrame, flat_events: DataFrame) -> DataFrame
     new = flat_events.where(F.col("event_id").isNotNull()) \
         .select("event_id", "fetched_at", "page_id", "pos", "trans_min", "trans_max")
     closed = history.where(~F.col("is_current"))
+    # The open version stands in as a record placed before every new record of
+    # its event (NULL page and place sort first at the same instant).
     open_rows = history.where(F.col("is_current")).select(
         "event_id", F.col("valid_from").alias("fetched_at"), F.lit(None).cast("bigint").alias("page_id"),
         F.lit(None).cast("int").alias("pos"), "trans_min", "trans_max", F.col("version").alias("_base"))
     seq = open_rows.unionByName(new.withColumn("_base", F.lit(None).cast("int")))
-    w = Window.partitionBy("event_id").orderBy(F.col("fetched_at"), F.col("page_id").asc_nulls_first(),
-                                               F.col("pos").asc_nulls_first())
-    starts = seq.withColumn("_prev", F.lag(F.struct("trans_min", "trans_max")).over(w)) \
-        .withColumn("_first", F.row_number().over(w) == 1) \
-        .withColumn("_base", F.max("_base").over(Window.partitionBy("event_id"))) \
-        .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.struct("trans_min", "trans_max")))
-    v = Window.partitionBy("event_id").orderBy(F.col("fetched_at"), F.col("page_id").asc_nulls_first(),
-                                               F.col("pos").asc_nulls_first())
+    order = ["fetched_at", "page_id", "pos"]
+    marked = with_previous(seq, ["event_id"], order, ["trans_min", "trans_max"])
+    starts = marked.where(F.col("_prev").isNull()
+                          | ~F.col("_prev").eqNullSafe(F.struct("trans_min", "trans_max")))
+    # Only version starts, far fewer than records, are numbered per event.
+    v = Window.partitionBy("event_id").orderBy(*order)
+    base = F.coalesce(F.max("_base").over(Window.partitionBy("event_id")), F.lit(1))
     reopened = starts.select(
-        "event_id",
-        (F.coalesce(F.col("_base"), F.lit(1)) + F.row_number().over(v) - 1).cast("int").alias("version"),
+        "event_id", (base + F.row_number().over(v) - 1).cast("int").alias("version"),
         "trans_min", "trans_max", F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(v).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())

@@ -93,9 +93,10 @@ def ledger_chain(availability: DataFrame) -> DataFrame:
 
 def ledger_head(chain: DataFrame) -> DataFrame:
     """The newest block of every event's chain: ``eventId, index, timestamp, block_hash``."""
-    w = Window.partitionBy("eventId").orderBy(F.col("index").desc())
-    return chain.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1) \
-        .select("eventId", "index", "timestamp", "block_hash")
+    # Block indexes are unique within a chain, so the greatest one is the head; a
+    # max aggregate combines map-side, so a long chain never moves whole.
+    head = chain.groupBy("eventId").agg(F.max(F.struct("index", "timestamp", "block_hash")).alias("_h"))
+    return head.select("eventId", "_h.index", "_h.timestamp", "_h.block_hash")
 
 
 def extend_chain(heads: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -102,10 +102,16 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     predecessor in an earlier range; it takes the last row of the nearest earlier
     non-empty range when that row has the same key, from a table with one row
     per range.
+
+    The ranged rows are checkpointed before their two uses: range bounds come
+    from a sample whose outcome depends on row order, which a shuffled input
+    does not fix, so computing the ranges twice could disagree.
     """
     spark = df.sparkSession
+    enable_checkpoints(spark)
     sort_cols = [*keys, *order]
-    ranged = df.repartitionByRange(range_count(spark), *sort_cols).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(range_count(spark), *sort_cols) \
+        .withColumn("_range", F.spark_partition_id()).checkpoint()
     bounds = ranged.groupBy("_range").agg(
         F.min(F.struct(*sort_cols)).alias("_first"),
         F.max(F.struct(*sort_cols, F.struct(*values).alias("_v"))).alias("_last"))
