@@ -38,3 +38,12 @@ def heavy_events(readings: DataFrame, min_share: float = 0.0075) -> DataFrame:
         return r.select("event_id", F.lit(0.0).alias("approx_share")).limit(0)
     return r.groupBy("event_id").agg((F.count(F.lit(1)) / F.lit(float(total))).alias("approx_share")) \
         .where(F.col("approx_share") >= F.lit(min_share))
+
+
+# Reference SQL (DuckDB) for the heavy events at the default threshold; the counts are exact.
+HEAVY_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, event_id FROM counter_readings WHERE environment = 'prod')
+SELECT event_id, approx_share FROM (
+  SELECT event_id, count(*) / (SELECT count(*) FROM r) AS approx_share FROM r GROUP BY event_id)
+WHERE approx_share >= 0.0075
+"""
