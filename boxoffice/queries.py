@@ -481,17 +481,19 @@ def run_table_counts(spark: SparkSession, data_dir: str, out_root: str | None =
 
 def events_csv_legacy(spark: SparkSession, data_dir: str, run_id: str | None = None,
                       out_root: str | None = None) -> DataFrame:
-    """One run's events in the legacy CSV values, written as one CSV file and read back."""
+    """One run's events in the legacy CSV values, written as one CSV file under ``out_root``."""
     from .sinks.files import CSV_OPTIONS
 
     run_id = run_id or latest_run(spark, data_dir)
     out = out_root or scratch_dir(spark, "legacy-csv")
     pages = tables.event_pages(spark, data_dir).where(F.col("run_id") == F.lit(run_id))
     numbered = add_ordinal(legacy.legacy_events(pages), "page_id", ["fetched_at", "page_id"], name="idx")
-    numbered.select(F.col("idx").alias(""), *legacy.LEGACY_EVENT_COLUMNS).orderBy(F.col("``")) \
+    rows = numbered.select("idx", *legacy.LEGACY_EVENT_COLUMNS)
+    rows.select(F.col("idx").alias(""), *legacy.LEGACY_EVENT_COLUMNS).orderBy(F.col("``")) \
         .coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
-    schema = "idx bigint, " + ", ".join(f"{c} string" for c in legacy.LEGACY_EVENT_COLUMNS)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(out)
+    # The file writes NULL and '' alike, as the legacy file always has, so the
+    # rows are returned as computed rather than read back.
+    return rows
 
 
 # Streaming jobs --------------------------------------------------------------------------------
