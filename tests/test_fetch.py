@@ -145,3 +145,21 @@ def test_country_feed_stores_bodies_raw_per_country(spark, scratch, monkeypatch,
         ("GB", 0, 200, f"{body}GB0"), ("US", 0, 200, f"{body}US0"), ("US", 1, 200, f"{body}US1")]
     folders = sorted(f for f in os.listdir(f"{scratch}/feed") if not f.startswith(("_", ".")))
     assert folders == ["country=GB", "country=US"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_batches_cover_every_runs_distinct_ids_once(spark, which, request):
+    from boxoffice import queries as q
+    from boxoffice.operators.records import FLAT_EVENTS_SQL
+
+    from .helpers import duck
+
+    data_dir = request.getfixturevalue(which)
+    exact = duck(f"SELECT DISTINCT run_id, event_id FROM ({FLAT_EVENTS_SQL}) WHERE event_id IS NOT NULL", data_dir)
+    want = {(r, e) for r, e in zip(exact.run_id, exact.event_id)}
+    batches = q.batch_event_ids(spark, data_dir).toPandas()
+    got = [(r, i) for r, ids in zip(batches.run_id, batches.ids) for i in ids.split(",")]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert (batches.n_ids <= 200).all() and (batches.n_ids == batches.ids.str.count(",") + 1).all()
+    for _, g in batches.groupby("run_id"):
+        assert sorted(g.batch_no) == list(range(len(g)))
