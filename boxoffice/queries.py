@@ -441,7 +441,7 @@ def approx_heavy_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Whole jobs and sinks ----------------------------------------------------------------------------
 # Each job writes under ``out_root``, by default a fresh folder under the session's
-# checkpoint folder, and returns the table its contract names, read back from what it wrote.
+# checkpoint folder, and returns the table the job is for, read back from what it wrote.
 
 
 def fetch_flatten_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
