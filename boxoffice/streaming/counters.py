@@ -12,9 +12,12 @@ time, however long the stream runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ..operators.counters import hour_of, total_of
 from ..schemas import COUNTER_READINGS
@@ -77,13 +80,43 @@ def late_counts(partials: DataFrame) -> DataFrame:
         F.sum("late_readings").cast("bigint").alias("late_readings")).where(F.col("late_readings") > 0)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_hour: bool = False) -> None:
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    parts = ["batch_id"]
+    if by_hour:
+        out = out.withColumn("hour_key", F.date_format("hour", HOUR_KEY))
+        parts = ["hour_key", "batch_id"]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+# Folder name of an hour in the partial sums.
+HOUR_KEY = "yyyyMMddHH"
+# Frontiers are kept as microseconds since the epoch, so no time zone is involved.
+FRONTIER_SCHEMA = "batch_id bigint, frontier bigint"
+HOUR_MICROS = 3_600_000_000
+
+
+def _read_frontier(spark: SparkSession, path: str) -> list:
+    """The stored frontier rows: at most the last two batches, so the table never grows."""
+    try:
+        return spark.read.schema(FRONTIER_SCHEMA).parquet(path).collect()
+    except AnalysisException:
+        return []
 
 
-def _frontier(partials: DataFrame):
-    return partials.agg(F.max("last_received")).first()[0]
+def _closing_hours(before: int | None, now: int, margin: int) -> list[str] | None:
+    """Hour keys whose allowance ends in ``[before - margin, now - margin)``, all in
+    microseconds since the epoch; None means every stored hour."""
+    if before is None:
+        return None
+    shift = HOUR_MICROS + LATENESS_MICROS
+    lo, hi = before - margin - shift, now - margin - shift
+    h = -(-lo // HOUR_MICROS) * HOUR_MICROS
+    keys = []
+    while h < hi:
+        keys.append(dt.datetime.fromtimestamp(h / 1e6, dt.timezone.utc).strftime("%Y%m%d%H"))
+        h += HOUR_MICROS
+    return keys
 
 
 def run_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -91,35 +124,65 @@ def run_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoint
                           allowance: str = ARRIVAL_ALLOWANCE) -> StreamingQuery:
     """Hourly totals of ``source`` under ``out``.
 
-    ``out/partials`` holds each batch's partial sums (``batch_partials``), the
-    input of ``hourly_totals`` and ``late_counts``. ``out/closed`` receives each
-    hour once, with its final totals, in the batch where arrivals have passed the
-    hour's allowance (plus ``allowance`` for out-of-order arrival), so it can no
-    longer change. Both are written into a folder per batch id, which a replayed
-    batch overwrites.
+    ``out/partials`` holds each batch's partial sums (``batch_partials``) in a
+    folder per hour and batch id, the input of ``hourly_totals`` and
+    ``late_counts``. ``out/closed`` receives each hour once, with its final
+    totals, in the batch where arrivals have passed the hour's allowance (plus
+    ``allowance`` for out-of-order arrival), so it can no longer change. The
+    arrival frontier lives in ``out/frontier``, one row per each of the last two
+    batches, so a batch reads only that and the folders of the hours it closes,
+    however long the stream has run. A replayed batch overwrites its own folders
+    and finds the frontier of the batch before it.
     """
     use_rocksdb_state(spark)
-    partials_path, closed_path = f"{out}/partials", f"{out}/closed"
-    margin = F.expr(f"INTERVAL {allowance}")
+    partials_path, closed_path, frontier_path = f"{out}/partials", f"{out}/closed", f"{out}/frontier"
+    margin = _seconds(allowance) * 1_000_000
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch_partials(batch), partials_path, batch_id)
-        partials = spark.read.parquet(partials_path)
-        before = _frontier(partials.where(F.col("batch_id") < batch_id))
-        now = _frontier(partials.where(F.col("batch_id") <= batch_id))
-        if now is None or (before is not None and now <= before):
-            return
-        closes = _closes_at(F.col("hour"))
-        newly = closes < F.lit(now) - margin
-        if before is not None:
-            newly = newly & (closes >= F.lit(before) - margin)
-        done = hourly_totals(partials.where(F.col("batch_id") <= batch_id).where(newly))
-        _write_batch(done, closed_path, batch_id)
+        partials = batch_partials(batch).persist()
+        try:
+            _write_batch(partials, partials_path, batch_id, by_hour=True)
+            latest = partials.agg(F.unix_micros(F.max("last_received"))).first()[0]
+            earlier = sorted((r.batch_id, r.frontier) for r in _read_frontier(spark, frontier_path)
+                             if r.batch_id < batch_id)[-1:]
+            before = earlier[0][1] if earlier else None
+            now = max([t for t in (before, latest) if t is not None], default=None)
+            spark.createDataFrame(earlier + [(batch_id, now)], FRONTIER_SCHEMA) \
+                .coalesce(1).write.mode("overwrite").parquet(frontier_path)
+            if now is None or (before is not None and now <= before):
+                return
+            keys = _closing_hours(before, now, margin)
+            if keys == []:
+                return
+            pattern = "*" if keys is None else "{" + ",".join(keys) + "}"
+            try:
+                stored = spark.read.option("basePath", partials_path) \
+                    .parquet(f"{partials_path}/hour_key={pattern}")
+            except AnalysisException:
+                return
+            closes = F.unix_micros(_closes_at(F.col("hour")))
+            newly = closes < F.lit(now - margin)
+            if before is not None:
+                newly = newly & (closes >= F.lit(before - margin))
+            done = hourly_totals(stored.where(F.col("batch_id") <= batch_id).where(newly))
+            _write_batch(done, closed_path, batch_id)
+        finally:
+            partials.unpersist()
 
     stream = distinct_readings(table_stream(spark, source, COUNTER_READINGS, max_files_per_trigger), allowance)
     return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
+def _seconds(interval: str) -> int:
+    """Seconds in a ``<n> <unit>`` interval such as ``10 minutes`` or ``2 hours``."""
+    n, unit = interval.split()
+    per = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    return int(n) * per[unit.rstrip("s")]
+
+
+LATENESS_MICROS = _seconds(LATENESS) * 1_000_000
+
+
 # Reference SQL (DuckDB): the final hourly table once the whole stream has been read.
 STREAMING_HOURLY_THROUGHPUT_SQL = """
 WITH r AS (SELECT DISTINCT *, date_trunc('hour', reading_at) AS hour FROM counter_readings)
