@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import enable_checkpoints
+from .components import connected_components
 from .joins import event_attraction_pairs
 from .latest import EVENTS_CURRENT_SQL
 
@@ -26,35 +27,22 @@ def lineup_pairs(current_events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("shared_events"))
 
 
-def lineup_components(current_events: DataFrame, max_rounds: int = 200) -> DataFrame:
+def lineup_components(current_events: DataFrame) -> DataFrame:
     """Connected groups of attractions linked through events that list them together.
 
-    Min-label propagation over the event-attraction graph: each round every event
-    takes the least label of its attractions, then every attraction the least
-    label of its events. Rounds stop when no label changes; each round's labels
-    are checkpointed, so lineage stays short and a lost executor costs one round.
-    ``component`` is the least id of the group.
+    Each event links its attractions to the least of them, one link per attraction
+    rather than one per pair. ``component`` is the least id of the group; an
+    attraction that shares no event forms a group of its own.
     """
-    spark = current_events.sparkSession
-    enable_checkpoints(spark)
-    links = event_attraction_pairs(current_events).select("event_id", F.col("attraction_id").alias("node")) \
+    enable_checkpoints(current_events.sparkSession)
+    listed = event_attraction_pairs(current_events).select("event_id", F.col("attraction_id").alias("node"))
+    least = listed.groupBy("event_id").agg(F.min("node").alias("least"))
+    groups = connected_components(listed.join(least, "event_id"), "node", "least")
+    labels = listed.select("node").distinct().join(groups, "node", "left") \
+        .select(F.col("node").alias("attraction_id"), F.coalesce("component", "node").alias("component")) \
         .checkpoint()
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        event_label = links.join(labels, "node").groupBy("event_id").agg(F.min("label").alias("elabel"))
-        proposed = links.join(event_label, "event_id").groupBy("node").agg(F.min("elabel").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_moved")).checkpoint()
-        changed = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("attraction_id"),
-                                              F.col("label").alias("component"), "component_size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("attraction_id", "component", "component_size")
 
 
 # Reference SQL (DuckDB).

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,34 +53,26 @@ def enable_checkpoints(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
 
 
-_shipped: set[str] = set()
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 
-    Operators that run Python on executors call this first. The package is zipped
-    once per application into the checkpoint root and added with ``addPyFile``;
-    where the package is installed on every executor the copy is simply unused.
+    Operators that run Python on executors call this first. Once per application
+    the package is zipped into a temporary folder of Spark's driver, from which
+    ``addPyFile`` hands it to every executor; the folder goes when the process ends.
+    Where the package is installed on every executor the copy is simply unused.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _shipped:
+    if sc.applicationId in _shipped:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = f"{checkpoint_root(spark)}/boxoffice/pyfiles-{app}"
-    if target_dir.startswith("file:"):
-        target_dir = target_dir[len("file:"):]
-    os.makedirs(target_dir, exist_ok=True)
-    archive = f"{target_dir}/boxoffice.zip"
+    folder = tempfile.TemporaryDirectory(prefix="pyfiles-")
+    package = Path(__file__).resolve().parent
+    archive = Path(folder.name, "boxoffice.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.join("boxoffice", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    _shipped.add(app)
+        for file in sorted(package.rglob("*")):
+            if file.suffix in (".py", ".sql"):
+                zf.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _shipped[sc.applicationId] = folder
