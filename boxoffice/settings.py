@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make results independent of where the job runs.
 REQUIRED_CONF = {
@@ -53,6 +53,17 @@ def enable_checkpoints(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table under the checkpoint root and read back.
+
+    Cuts lineage like a checkpoint. Besides, Spark then knows the size of the table,
+    and broadcasts it in a join only where it is small.
+    """
+    folder = scratch_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
