@@ -64,17 +64,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+# Bytes of rows handed to a Python worker at once.
+WORKER_BATCH = "4m"
+
 _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``.
+    """Make this package importable by the Python workers of ``spark``, and keep their batches small.
+
+    Rows reach a worker in batches that Spark's JVM and the worker both hold several
+    times over while they convert them, so batches of long texts are cut by size.
 
     Operators that run Python on executors call this first. Once per application
     the package is zipped into a temporary folder of Spark's driver, from which
     ``addPyFile`` hands it to every executor; the folder goes when the process ends.
     Where the package is installed on every executor the copy is simply unused.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", WORKER_BATCH)
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
