@@ -17,6 +17,7 @@ from .line_dedup import drop_repeated_lines
 from .mixing import mixing_report
 from .simhash import near_duplicate_groups
 from .toxicity import learn_weights, toxicity_score
+from .vector_links import linked_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +67,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     docs = _table(spark, data_dir, "documents")
     return mixing_report(docs, source_weights(docs))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, how many others are nearly equal to it, and which one stands for its group."""
+    return linked_vectors(_table(spark, data_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
