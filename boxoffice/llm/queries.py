@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from ..operators.ordering import number_rows
 from ..sources.tables import table_path
 from .decontamination import contained_items
+from .license_scan import find_licenses
+from .license_texts import TEMPLATES
 from .line_dedup import drop_repeated_lines
 from .mixing import mixing_report
+from .personal_data import KINDS, find_personal_data, learn_tagger
 from .simhash import near_duplicate_groups
 from .toxicity import learn_weights, toxicity_score
+from .url_templates import judge_urls
 from .vector_links import linked_vectors
 
 
@@ -72,3 +76,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding, how many others are nearly equal to it, and which one stands for its group."""
     return linked_vectors(_table(spark, data_dir, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+# Site rules: a host with all its subdomains, and how the path starts.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved page's url is allowed or blocked, by site rule or by its path template."""
+    return judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice or text in the documents, with how much of it is there and where."""
+    return find_licenses(_table(spark, data_dir, "documents"), TEMPLATES)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, where it stands, and a digest of what patterns find."""
+    docs = _table(spark, data_dir, "documents")
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return find_personal_data(docs, learn_tagger(docs)).select(
+        "doc_id", *counts, F.sha2(written(F.filter("spans", lambda s: s["by_pattern"])).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))
