@@ -126,3 +126,28 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     return ranged.join(F.broadcast(bounds), "_range") \
         .withColumn(prev, F.coalesce(F.lag(F.struct(*values)).over(inner), carried)) \
         .drop("_range", "_first", "_before")
+
+
+def with_last_known(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` up to and including each row within the same ``keys``.
+
+    This is an as-of join once both sides are in one table: rows to look up hold a
+    null ``value``. Rows with equal ``order`` see each other only by chance, so
+    ``order`` should break ties. Rows are range partitioned on ``keys + order``, so
+    a key holding a large share of the rows is split over many ranges. What a range
+    needs from before is a single row, the last known value ahead of it, from a
+    table with one row per range. The ranged rows are checkpointed before their two
+    uses, as range bounds come from a sample.
+    """
+    enable_checkpoints(df.sparkSession)
+    ranged = df.repartitionByRange(range_count(df.sparkSession), *keys, *order) \
+        .withColumn("_range", F.spark_partition_id()).checkpoint()
+    known = F.struct(F.struct(*keys).alias("k"), F.struct(*order).alias("o"), F.col(value).alias("v"))
+    # One row per non-empty range, so its size is bounded by the range count.
+    ahead = ranged.groupBy("_range").agg(F.max(F.when(F.col(value).isNotNull(), known)).alias("_last"))
+    ahead = ahead.select("_range", F.max("_last").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_ahead"))
+    inner = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.when(F.struct(*keys).eqNullSafe(F.col("_ahead.k")), F.col("_ahead.v"))
+    return ranged.join(F.broadcast(ahead), "_range") \
+        .withColumn(name, F.coalesce(F.last(value, ignorenulls=True).over(inner), carried)).drop("_range", "_ahead")
