@@ -52,3 +52,22 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
                 .union(links.select("low", "low").distinct())
         mark = now
         links = _gather(_hand_down(links)).checkpoint()
+
+
+def forest_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
+    """``node`` and its ``root`` for a table with one parent per node and no cycles.
+
+    Every node looks up where its current target points, so the distance covered
+    doubles each round; nodes that have reached their root take no further part.
+    """
+    enable_checkpoints(pointers.sparkSession)
+    moving, done = pointers.select(F.col(node).alias("node"), F.col(parent).alias("root")).checkpoint(), None
+    while True:
+        known = moving if done is None else moving.union(done)
+        step = moving.join(known.toDF("root", "further"), "root", "left") \
+            .select("node", F.coalesce("further", "root").alias("root"), F.col("further").isNull().alias("there")).checkpoint()
+        there = step.where("there").drop("there")
+        done = there if done is None else done.union(there)
+        moving = step.where("not there").drop("there")
+        if moving.isEmpty():
+            return done

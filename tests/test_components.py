@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from boxoffice.operators.components import connected_components
+from boxoffice.operators.components import connected_components, forest_roots
 
 
 def brute(links):
@@ -41,3 +41,14 @@ def test_random_links_match_union_of_groups(spark, seed):
 def test_text_nodes_and_no_links(spark):
     assert found(spark, [("b", "a"), ("c", "b"), ("x", "y")], "string") == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
     assert found(spark, [], "string") == {}
+
+
+def test_forest_roots_match_walking_up(spark):
+    r = random.Random(3)
+    parent = {i: (i - 1 if i < 700 else r.randrange(i)) for i in range(1, 1500) if i % 7 or i < 700}
+    rows = forest_roots(spark.createDataFrame(list(parent.items()), "child int, up int"), "child", "up").collect()
+    want = {}
+    for i in sorted(parent):
+        want[i] = want.get(parent[i], parent[i])
+    assert {x.node: x.root for x in rows} == want and len(rows) == len(want)
+    assert forest_roots(spark.createDataFrame([], "child int, up int"), "child", "up").collect() == []
