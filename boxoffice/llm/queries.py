@@ -103,7 +103,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     written = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, other)) for other in KINDS]
+    counts = [(F.size("spans") - n).cast("bigint").alias(f"n_{kind}") for kind, n in zip(KINDS, counts)]
     return find_personal_data(docs, learn_tagger(docs)).select(
         "doc_id", *counts, F.sha2(written(F.filter("spans", lambda s: s["by_pattern"])).cast("binary"), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.components import connected_components
+from ..operators.components import forest_roots
 from ..operators.ordering import number_rows, with_last_known
 
 _QUOTE = r"^(?:[ \t]*>)+ ?"
@@ -64,9 +64,9 @@ def link_replies(messages: DataFrame, id_col: str, order_col: str, text_col: str
         .groupBy("place", "level", "writer").agg(F.sum("length").alias("length"))
     parents = votes.groupBy("place") \
         .agg(F.max_by("writer", F.struct(-F.col("level"), F.col("length"), F.col("writer"))).alias("parent")).checkpoint()
-    groups = connected_components(parents, "place", "parent")
+    groups = forest_roots(parents, "place", "parent")
     threads = placed.join(parents, "place", "left").join(groups, F.col("place") == F.col("node"), "left") \
-        .select("place", "id", "text", "parent", F.coalesce("component", "place").alias("thread"))
+        .select("place", "id", "text", "parent", F.coalesce("root", "place").alias("thread"))
     # Numbering all messages by thread keeps a thread with a large share of them out of a single task.
     ordered = number_rows(threads.select("place", "thread"), ["thread", "place"], "n")
     firsts = ordered.groupBy("thread").agg(F.min("n").alias("first"))
