@@ -23,7 +23,7 @@ from ..operators.components import connected_components
 from ..settings import enable_checkpoints, ship_package
 
 # Lines on which a vector lands at the far end, on average.
-MARKS = 12
+MARKS = 16
 _BLOCK = 8192
 
 
@@ -59,7 +59,7 @@ def needed_collisions(size: int, lines: int, cosine: float, window: float, recal
 
 
 def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda total, x: total + x)
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -77,9 +77,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     spark = vectors.sparkSession
     ship_package(spark)
     enable_checkpoints(spark)
-    numbers = F.col(vector_col).cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
-    rows = vectors.select(F.col(id_col).alias("id"), numbers.alias("vector"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     alone = rows.where(~usable).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
     rows = rows.where(usable)
@@ -89,7 +88,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     sizes = {r.size: r["count"] for r in nodes.groupBy(F.size("vector").alias("size")).count().collect()}
     window = 2 * math.sqrt(1 - min_cosine ** 2)
     total = sum(sizes.values())
-    lines = 1 << max(10, round(math.log2(MARKS ** 2 * math.sqrt(total or 1))))
+    lines = 1 << max(10, round(math.log2(150 * math.sqrt(total or 1))))
     needed = {size: needed_collisions(size, lines, min_cosine, window) for size in sizes}
 
     @F.pandas_udf("array<struct<line int, at float>>")
@@ -99,7 +98,7 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
             lengths = batch.map(len).to_numpy()
             for size in np.unique(lengths):
                 own = np.flatnonzero(lengths == size)
-                v = np.stack(batch.iloc[own].to_list())
+                v = np.stack(batch.iloc[own].to_list()).astype(float)
                 v /= np.abs(v).max(1, keepdims=True)
                 v /= np.linalg.norm(v, axis=1, keepdims=True)
                 for row, line, at in zip(*far_ends(v.astype(np.float32), lines)):
