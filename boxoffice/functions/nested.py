@@ -12,9 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "end of body"
+
+
 def parse_body(body: Column) -> Column:
-    """The parsed body as a variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The parsed body as a variant, NULL when it is not one valid JSON document.
+
+    The parser stops after the first document, so the body is read as the first of
+    two elements of a list: only where nothing follows it is the other one second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    return F.when(get(pair, "$[1]") == _END, get(pair, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, type_: str = "string") -> Column:
@@ -72,8 +80,8 @@ def as_list(v: Column, field: str) -> Column:
 
 
 def instant(text: Column) -> Column:
-    """ISO-8601 instant text to a timestamp; NULL when unparseable."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 date and time to a timestamp; NULL when unparseable, and for a date or a time alone."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
 def local_date(text: Column) -> Column:

@@ -512,7 +512,7 @@ def streaming_counter_dedup(spark: SparkSession, data_dir: str, source: str | No
     root = _stream_root(spark, "counter-dedup", out_root)
     stream_counters.run_counter_dedup(spark, source or table_source(data_dir, "counter_readings"),
                                       f"{root}/readings", f"{root}/checkpoint", max_files_per_trigger)
-    return spark.read.schema(COUNTER_READINGS).parquet(f"{root}/readings")
+    return stream_counters.stored_readings(spark, f"{root}/readings").select(COUNTER_READINGS.names)
 
 
 def streaming_hourly_throughput(spark: SparkSession, data_dir: str, source: str | None = None,

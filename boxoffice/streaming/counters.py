@@ -1,19 +1,14 @@
 """Live counter readings: each reading written once, and hourly totals with a lateness allowance.
 
-Re-sent copies of a reading are whole copies, ``received_at`` included, and the
-stream arrives in ``received_at`` order. Deduplicating on ``(reading_id,
-received_at)`` under a watermark on ``received_at`` is therefore the same as
-deduplicating on ``reading_id``, and the state for a reading can be dropped once
-the watermark has passed it: a copy that turns up after that is older than the
-watermark, and Spark drops such rows rather than risk writing a reading twice.
-The state stays bounded by the readings of the last ``allowance`` of arrival
-time, however long the stream runs.
+Re-sent copies of a reading are whole copies, ``received_at`` included. Readings
+are therefore stored by day of arrival, and a batch looks for earlier copies only
+in the days that it holds itself, however far apart copies arrive and in whatever
+order. Each batch writes folders of its own and ignores what an earlier try of the
+same batch left there, so a stop at any moment neither loses nor repeats a reading.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,29 +16,47 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators.counters import hour_of, total_of
 from ..schemas import COUNTER_READINGS
-from .runner import run_to_end, table_stream, use_rocksdb_state
+from .runner import run_to_end, table_stream
 
-# How far behind the newest arrival a first copy may still arrive.
-ARRIVAL_ALLOWANCE = "10 minutes"
 # A reading counts towards its hour while it arrives within this long after the hour ends.
 LATENESS = "2 hours"
 
+_STORED = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in COUNTER_READINGS.fields]
+                    + ["arrival_day string", "batch_id bigint"])
+
 
-def distinct_readings(readings: DataFrame, allowance: str = ARRIVAL_ALLOWANCE) -> DataFrame:
-    """The stream of first copies of each reading."""
-    return readings.withWatermark("received_at", allowance).dropDuplicates(["reading_id", "received_at"])
+def stored_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The readings written so far, with ``arrival_day`` and ``batch_id``; none before the first batch."""
+    try:
+        return spark.read.schema(_STORED).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _STORED)
+
+
+def store_new_readings(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Add the readings of ``batch`` that no earlier batch wrote to ``path``; returns them as stored."""
+    spark = batch.sparkSession
+    first = batch.dropDuplicates(["reading_id"]).withColumn("arrival_day", F.date_format("received_at", "yyyyMMdd")) \
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    days = [r[0] for r in batch.select(F.date_format("received_at", "yyyyMMdd")).distinct().collect()]
+    earlier = stored_readings(spark, path).where(F.col("arrival_day").isin(days) & (F.col("batch_id") < batch_id))
+    first.join(earlier.select("reading_id"), "reading_id", "left_anti").hint("rebalance", "arrival_day") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("arrival_day", "batch_id").parquet(path)
+    return stored_readings(spark, path).where(F.col("arrival_day").isin(days) & (F.col("batch_id") == batch_id))
 
 
 def run_counter_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every reading of ``source`` once to the Parquet folder ``out``.
+    """Append every reading of ``source`` once to the table that ``stored_readings`` reads from ``out``."""
+    stream = table_stream(spark, source, COUNTER_READINGS, max_files_per_trigger)
 
-    Spark's file sink commits each batch's files in its metadata log, so readers
-    of ``out`` see each committed batch exactly once, also after restarts.
-    """
-    use_rocksdb_state(spark)
-    stream = distinct_readings(table_stream(spark, source, COUNTER_READINGS, max_files_per_trigger))
-    return run_to_end(stream.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_new_readings(batch, batch_id, out)
+
+    return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def _closes_at(hour):
@@ -80,109 +93,46 @@ def late_counts(partials: DataFrame) -> DataFrame:
         F.sum("late_readings").cast("bigint").alias("late_readings")).where(F.col("late_readings") > 0)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, by_hour: bool = False) -> None:
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    parts = ["batch_id"]
-    if by_hour:
-        out = out.withColumn("hour_key", F.date_format("hour", HOUR_KEY))
-        parts = ["hour_key", "batch_id"]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-
-
-# Folder name of an hour in the partial sums.
-HOUR_KEY = "yyyyMMddHH"
-# Frontiers are kept as microseconds since the epoch, so no time zone is involved.
-FRONTIER_SCHEMA = "batch_id bigint, frontier bigint"
-HOUR_MICROS = 3_600_000_000
-
-
-def _read_frontier(spark: SparkSession, path: str) -> list:
-    """The stored frontier rows: at most the last two batches, so the table never grows."""
-    try:
-        return spark.read.schema(FRONTIER_SCHEMA).parquet(path).collect()
-    except AnalysisException:
-        return []
-
-
-def _closing_hours(before: int | None, now: int, margin: int) -> list[str] | None:
-    """Hour keys whose allowance ends in ``[before - margin, now - margin)``, all in
-    microseconds since the epoch; None means every stored hour."""
-    if before is None:
-        return None
-    shift = HOUR_MICROS + LATENESS_MICROS
-    lo, hi = before - margin - shift, now - margin - shift
-    h = -(-lo // HOUR_MICROS) * HOUR_MICROS
-    keys = []
-    while h < hi:
-        keys.append(dt.datetime.fromtimestamp(h / 1e6, dt.timezone.utc).strftime("%Y%m%d%H"))
-        h += HOUR_MICROS
-    return keys
-
-
 def run_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None,
-                          allowance: str = ARRIVAL_ALLOWANCE) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Hourly totals of ``source`` under ``out``.
 
-    ``out/partials`` holds each batch's partial sums (``batch_partials``) in a
-    folder per hour and batch id, the input of ``hourly_totals`` and
-    ``late_counts``. ``out/closed`` receives each hour once, with its final
-    totals, in the batch where arrivals have passed the hour's allowance (plus
-    ``allowance`` for out-of-order arrival), so it can no longer change. The
-    arrival frontier lives in ``out/frontier``, one row per each of the last two
-    batches, so a batch reads only that and the folders of the hours it closes,
-    however long the stream has run. A replayed batch overwrites its own folders
-    and finds the frontier of the batch before it.
+    ``out/readings`` holds each reading once and ``out/partials`` a folder of sums per
+    batch (``batch_partials``), the input of ``hourly_totals`` and ``late_counts``.
+    ``out/closed`` receives each hour once, when arrivals have passed its allowance.
+    ``out/open`` holds, per batch, the sums of the hours still open after it, and the
+    latest arrival in a row without an hour. A batch reads only the open hours that
+    the batch before it left, and a repeated batch writes its own folders anew. A
+    reading that arrives out of order after its hour closed still counts in
+    ``hourly_totals``; the closed hour is not emitted again.
     """
-    use_rocksdb_state(spark)
-    partials_path, closed_path, frontier_path = f"{out}/partials", f"{out}/closed", f"{out}/frontier"
-    margin = _seconds(allowance) * 1_000_000
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials = batch_partials(batch).persist()
-        try:
-            _write_batch(partials, partials_path, batch_id, by_hour=True)
-            latest = partials.agg(F.unix_micros(F.max("last_received"))).first()[0]
-            earlier = sorted((r.batch_id, r.frontier) for r in _read_frontier(spark, frontier_path)
-                             if r.batch_id < batch_id)[-1:]
-            before = earlier[0][1] if earlier else None
-            now = max([t for t in (before, latest) if t is not None], default=None)
-            spark.createDataFrame(earlier + [(batch_id, now)], FRONTIER_SCHEMA) \
-                .coalesce(1).write.mode("overwrite").parquet(frontier_path)
-            if now is None or (before is not None and now <= before):
-                return
-            keys = _closing_hours(before, now, margin)
-            if keys == []:
-                return
-            pattern = "*" if keys is None else "{" + ",".join(keys) + "}"
-            try:
-                stored = spark.read.option("basePath", partials_path) \
-                    .parquet(f"{partials_path}/hour_key={pattern}")
-            except AnalysisException:
-                return
-            closes = F.unix_micros(_closes_at(F.col("hour")))
-            newly = closes < F.lit(now - margin)
-            if before is not None:
-                newly = newly & (closes >= F.lit(before - margin))
-            done = hourly_totals(stored.where(F.col("batch_id") <= batch_id).where(newly))
-            _write_batch(done, closed_path, batch_id)
-        finally:
-            partials.unpersist()
-
-    stream = distinct_readings(table_stream(spark, source, COUNTER_READINGS, max_files_per_trigger), allowance)
+        session = batch.sparkSession
+        own = f"batch_id={batch_id}"
+        batch_partials(store_new_readings(batch, batch_id, f"{out}/readings")).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{out}/partials/{own}")
+        sums = session.read.parquet(f"{out}/partials/{own}")
+        reached = latest = sums.agg(F.max("last_received")).first()[0]
+        columns = ["environment", "metric", "hour", "readings", "total", "last_received"]
+        if batch_id:
+            before = session.read.parquet(f"{out}/open/batch_id={batch_id - 1}")
+            passed = before.where(F.col("hour").isNull()).agg(F.max("last_received")).first()[0]
+            reached = max((t for t in (passed, latest) if t is not None), default=None)
+            if passed is not None:
+                sums = sums.where(_closes_at(F.col("hour")) >= F.lit(passed))
+            sums = sums.select(columns).union(before.where(F.col("hour").isNotNull()).select(columns))
+        sums = sums.groupBy("environment", "metric", "hour").agg(
+            F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("last_received").alias("last_received"))
+        over = F.coalesce(_closes_at(F.col("hour")) < F.lit(reached), F.lit(False))
+        hourly_totals(sums.where(over)).coalesce(1).write.mode("overwrite").parquet(f"{out}/closed/{own}")
+        frontier = session.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in sums.dtypes[:-1]),
+                                           F.lit(reached).cast("timestamp").alias("last_received"))
+        sums.where(~over).union(frontier).coalesce(1).write.mode("overwrite").parquet(f"{out}/open/{own}")
+
+    stream = table_stream(spark, source, COUNTER_READINGS, max_files_per_trigger)
     return run_to_end(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def _seconds(interval: str) -> int:
-    """Seconds in a ``<n> <unit>`` interval such as ``10 minutes`` or ``2 hours``."""
-    n, unit = interval.split()
-    per = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-    return int(n) * per[unit.rstrip("s")]
-
-
-LATENESS_MICROS = _seconds(LATENESS) * 1_000_000
-
-
 # Reference SQL (DuckDB): the final hourly table once the whole stream has been read.
 STREAMING_HOURLY_THROUGHPUT_SQL = """
 WITH r AS (SELECT DISTINCT *, date_trunc('hour', reading_at) AS hour FROM counter_readings)

@@ -8,21 +8,6 @@ from pyspark.sql.types import StructType
 
 from ..settings import prepare_session
 
-# State store that keeps keys on local disk and snapshots them to the checkpoint,
-# so deduplication state far larger than executor memory still works.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the application was started with another one.
-
-    A restarted query keeps the store its checkpoint was made with.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.sparkContext.getConf().get(key, None) is None:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def table_stream(spark: SparkSession, source: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files at ``source`` with ``schema``.

@@ -115,6 +115,20 @@ def test_hourly_throughput_equals_batch_rule(spark, data_dir):
     assert (late.agg(F.sum("late_readings")).first()[0] or 0) == want_late
 
 
+def test_counters_take_readings_in_any_order(spark, data_dir):
+    # Stored order mixes days, so each batch holds readings older than those of the batch before.
+    readings = tables.counter_readings(spark, data_dir).withColumn("_o", F.xxhash64("reading_id", "counter_id"))
+    got, _ = stream_twice(lambda src, out: q.streaming_counter_dedup(spark, data_dir, src, out, max_files_per_trigger=1),
+                          readings, ["_o"])
+    want = q.dedup_counter_readings(spark, data_dir)
+    assert rows(got.select(*want.columns)) == rows(want)
+    got, _ = stream_twice(lambda src, out: q.streaming_hourly_throughput(spark, data_dir, src, out, max_files_per_trigger=1),
+                          readings, ["_o"])
+    hour = F.date_trunc("hour", "reading_at")
+    counted = want.where(F.col("received_at") <= hour + F.expr("INTERVAL 3 HOURS"))
+    assert got.agg(F.sum("readings")).first()[0] == counted.count()
+
+
 def test_latest_availability_out_of_order(spark, data_dir):
     avail = tables.availability(spark, data_dir)
     # Newest records first, so older records keep arriving after newer ones.
