@@ -45,9 +45,11 @@ def publish_runs(store: FileStore, runs: DataFrame, flat_events: DataFrame, flat
 
 
 def _publish(store, runs, events, attractions, availability, inventory) -> None:
-    store.publish_runs("events", events)
-    store.publish_runs("attractions", attractions)
-    store.publish_runs("aggregated", join_event_inventory(events, availability))
+    store.publish_runs("events", events, runs)
+    store.publish_runs("attractions", attractions, runs)
+    # The stored events are read back, so page bodies are parsed once.
+    stored = store.read("events").join(runs, "run_id", "left_semi").select(events.columns)
+    store.publish_runs("aggregated", join_event_inventory(stored, availability), runs)
     store.replace(INVENTORY, inventory)
     store.record_runs(runs)
 
