@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..settings import ship_package
+from ..settings import ship_package, stored
 from .bitmaps import bits_set, collect_bits
 from .words import SPACE, hash_all
 
@@ -85,7 +85,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     suspected = texts.select("id", F.explode(suspects("text")).alias("key"))
     shared = suspected.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")) \
         .where(F.col("n") >= min_docs).select("key", "keeper")
-    drops = suspected.join(shared, "key").where(F.col("id") < F.col("keeper")) \
+    # As a table of known size it is broadcast where small; else Spark can split the lines that fill a partition.
+    drops = suspected.join(stored(shared, "shared-lines"), "key").where(F.col("id") < F.col("keeper")) \
         .groupBy("id").agg(F.collect_set("key").alias("keys"))
 
     @F.pandas_udf("struct<text binary, n int, dropped int>")
