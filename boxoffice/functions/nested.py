@@ -35,6 +35,11 @@ def records(v: Column, resource: str) -> Column:
     return get(v, f"$._embedded.{resource}", "array<variant>")
 
 
+def unwrapped(items: Column) -> Column:
+    """The elements of an array of variants, where an element that is itself a list stands for its members."""
+    return F.flatten(F.transform(items, lambda i: F.coalesce(get(i, "$", "array<variant>"), F.array(i))))
+
+
 def first_or_self(v: Column, field: str, leaf: str, type_: str = "string") -> Column:
     """``field[0].leaf`` when ``field`` is a list, ``field.leaf`` when it is an object.
 

@@ -73,6 +73,18 @@ def flatten_events(pages: DataFrame) -> DataFrame:
         .select(*FLAT_EVENT_COLUMNS)
 
 
+def attraction_columns(rec) -> list:
+    """The typed attraction columns read from an attraction record variant."""
+    return [
+        N.get(rec, "$.id").alias("attraction_id"),
+        N.get(rec, "$.name").alias("attraction_name"),
+        N.get(rec, "$.upcomingEvents._total", "bigint").alias("total_upcoming_attraction_events"),
+        N.get(rec, "$.upcomingEvents.ticketmaster", "bigint")
+        .alias("upcoming_attraction_ticketmaster_events"),
+        N.get(rec, "$.classifications[0].genre.name").alias("attraction_genre"),
+    ]
+
+
 def flatten_attractions(pages: DataFrame) -> DataFrame:
     """Every attraction record of every page as one typed row.
 
@@ -80,16 +92,8 @@ def flatten_attractions(pages: DataFrame) -> DataFrame:
     that key is absent); the genre is that of the first classification. Key:
     ``page_id, pos``.
     """
-    rec = F.col("rec")
     return attraction_records(pages).select(
-        "page_id", "pos", "run_id", "fetched_at",
-        N.get(rec, "$.id").alias("attraction_id"),
-        N.get(rec, "$.name").alias("attraction_name"),
-        N.get(rec, "$.upcomingEvents._total", "bigint").alias("total_upcoming_attraction_events"),
-        N.get(rec, "$.upcomingEvents.ticketmaster", "bigint")
-        .alias("upcoming_attraction_ticketmaster_events"),
-        N.get(rec, "$.classifications[0].genre.name").alias("attraction_genre"),
-    ).select(*FLAT_ATTRACTION_COLUMNS)
+        "page_id", "pos", "run_id", "fetched_at", *attraction_columns(F.col("rec"))).select(*FLAT_ATTRACTION_COLUMNS)
 
 
 def unnest_event_records(pages: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from .functions.fingerprint import fingerprint
 from .operators import approx, availability as av, counters, events as ev, filters, graph, joins
-from .operators import latest, ledger, legacy, records, runs
+from .operators import latest, ledger, legacy, records, reports, runs
 from .operators.ordering import add_ordinal
-from .plans import parse, warehouse
+from .plans import exchanges, parse, warehouse
 from .schemas import COUNTER_READINGS, EVENT_CONTENT_COLUMNS
 from .settings import scratch_dir
 from .sinks.files import archive_bodies, read_archive
@@ -338,6 +338,11 @@ def genre_availability_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return av.genre_availability_share(flat_events(spark, data_dir), tables.availability(spark, data_dir))
 
 
+def availability_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every availability record with the event's prices in force when it was checked."""
+    return reports.price_when_checked(tables.availability(spark, data_dir), flat_events(spark, data_dir))
+
+
 def ledger_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability hash chain of every event."""
     return ledger.ledger_chain(tables.availability(spark, data_dir))
@@ -479,6 +484,32 @@ def run_table_counts(spark: SparkSession, data_dir: str, out_root: str | None =
     return store.table_counts()
 
 
+def attraction_report_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Build and store the report of every attraction's shows, prices and tickets, with a CSV copy."""
+    root = out_root or scratch_dir(spark, "report")
+    store = FileStore(spark, f"{root}/tables", f"{root}/csv")
+    store.replace("attraction_report", reports.attraction_report(
+        current_attractions(spark, data_dir), current_events(spark, data_dir), latest_availability(spark, data_dir)))
+    return store.read("attraction_report")
+
+
+def api_fetch_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Archive the answers of all search requests and flatten them; returns the stored event rows."""
+    return exchanges.fetch_job(FileStore(spark, out_root or scratch_dir(spark, "fetched")),
+                               tables.api_exchanges(spark, data_dir))
+
+
+def fetch_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search requests each run still owes, and when they may be sent."""
+    return exchanges.resume_plan(tables.api_exchanges(spark, data_dir))
+
+
+def availability_lookup_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store what the lookups brought back, each record checked against the availability table."""
+    return exchanges.lookup_job(FileStore(spark, out_root or scratch_dir(spark, "looked-up")),
+                                tables.api_exchanges(spark, data_dir), tables.availability(spark, data_dir))
+
+
 def events_csv_legacy(spark: SparkSession, data_dir: str, run_id: str | None = None,
                       out_root: str | None = None) -> DataFrame:
     """One run's events in the legacy CSV values, written as one CSV file under ``out_root``."""

@@ -41,6 +41,21 @@ COUNTER_READINGS = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+# One attempt to send one API request, with what came back.
+API_EXCHANGES = T.StructType([
+    T.StructField("exchange_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("resource", T.StringType()),
+    T.StructField("request_no", T.IntegerType()),
+    T.StructField("event_ids", T.ArrayType(T.StringType())),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))),
+    T.StructField("body", T.StringType()),
+])
+
 # One row per event record of a page.
 FLAT_EVENTS = T.StructType([
     T.StructField("page_id", T.LongType()),

@@ -54,3 +54,8 @@ def availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket-counter readings, re-sent copies included."""
     return _read(spark, data_dir, "counter_readings", schemas.COUNTER_READINGS)
+
+
+def api_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt to send an API request, with its answer where one came."""
+    return _read(spark, data_dir, "api_exchanges", schemas.API_EXCHANGES)
