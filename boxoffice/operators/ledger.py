@@ -42,11 +42,16 @@ def block_hash_column(index, payload, previous_hash, timestamp):
     return F.sha2(text, 256)
 
 
+def row_payload():
+    """The hash that a block keeps of its availability row."""
+    ts = F.date_format(F.col("checked_at"), TS_FORMAT)
+    return F.sha2(F.concat_ws("|", "eventId", "status", "resaleStatus", "run_id", ts), 256)
+
+
 def ledger_rows(availability: DataFrame) -> DataFrame:
     """Availability rows with their block timestamp text and payload hash."""
-    ts = F.date_format(F.col("checked_at"), TS_FORMAT)
-    payload = F.sha2(F.concat_ws("|", "eventId", "status", "resaleStatus", "run_id", ts), 256)
-    return availability.select("eventId", *LEDGER_ORDER, ts.alias("timestamp"), payload.alias("payload"))
+    return availability.select("eventId", *LEDGER_ORDER, F.date_format(F.col("checked_at"), TS_FORMAT).alias("timestamp"),
+                               row_payload().alias("payload"))
 
 
 def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,6 +104,13 @@ def ledger_head(chain: DataFrame) -> DataFrame:
     return head.select("eventId", "_h.index", "_h.timestamp", "_h.block_hash")
 
 
+def unchained_rows(chain: DataFrame, availability: DataFrame) -> DataFrame:
+    """Availability rows whose payload no block of their event's chain holds yet."""
+    rows = availability.withColumn("_payload", row_payload())
+    held = chain.select("eventId", F.col("payload").alias("_payload"))
+    return rows.join(held, ["eventId", "_payload"], "left_anti").select(availability.columns)
+
+
 def extend_chain(heads: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Blocks for availability rows added after a stored chain, linked to its heads.
 
@@ -119,9 +131,9 @@ def ledger_verify(stored: DataFrame, availability: DataFrame) -> DataFrame:
     """The first broken block of every event whose stored chain differs from the expected one.
 
     The expected chain is ``ledger_chain`` of ``availability``. A block is
-    ``missing`` or ``extra`` by index, ``payload`` when its payload or timestamp
-    differs, and ``link`` when its previous hash or block hash is wrong, or its
-    block hash is not the hash of its own fields.
+    ``missing`` or ``extra`` by index, a second block of the same index being extra
+    too, ``payload`` when its payload differs, and ``link`` when its previous hash or
+    block hash is wrong, also for its own fields (a changed timestamp shows there).
     """
     exp = ledger_chain(availability).select(
         "eventId", "index", *[F.col(c).alias(f"e_{c}") for c in ("timestamp", "payload", "previous_hash",
@@ -132,12 +144,15 @@ def ledger_verify(stored: DataFrame, availability: DataFrame) -> DataFrame:
     self_hash = block_hash_column(F.col("index"), F.col("payload"), F.col("previous_hash"), F.col("timestamp"))
     rank = (F.when(F.col("_stored").isNull(), F.lit(0))
             .when(F.col("_expected").isNull(), F.lit(1))
-            .when(~F.col("payload").eqNullSafe(F.col("e_payload"))
-                  | ~F.col("timestamp").eqNullSafe(F.col("e_timestamp")), F.lit(2))
-            .when(~F.col("previous_hash").eqNullSafe(F.col("e_previous_hash"))
+            .when(~F.col("payload").eqNullSafe(F.col("e_payload")), F.lit(2))
+            .when(~F.col("timestamp").eqNullSafe(F.col("e_timestamp"))
+                  | ~F.col("previous_hash").eqNullSafe(F.col("e_previous_hash"))
                   | ~F.col("block_hash").eqNullSafe(F.col("e_block_hash"))
                   | ~F.col("block_hash").eqNullSafe(self_hash), F.lit(3)))
-    bad = j.select("eventId", "index", rank.alias("_rank")).where(F.col("_rank").isNotNull())
+    blocks = j.select("eventId", "index", rank.alias("_rank")).groupBy("eventId", "index") \
+        .agg(F.min("_rank").alias("_rank"), F.count(F.lit(1)).alias("_n"))
+    bad = blocks.select("eventId", "index", F.when(F.col("_n") > 1, F.lit(1)).otherwise(F.col("_rank")).alias("_rank")) \
+        .where(F.col("_rank").isNotNull())
     first = bad.groupBy("eventId").agg(F.min(F.struct("index", "_rank")).alias("_f"))
     reasons = F.array(*[F.lit(r) for r in VERIFY_REASONS])
     return first.select("eventId", F.col("_f.index").alias("first_bad_index"),

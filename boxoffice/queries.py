@@ -19,6 +19,7 @@ from .plans import exchanges, parse, warehouse
 from .schemas import COUNTER_READINGS, EVENT_CONTENT_COLUMNS
 from .settings import scratch_dir
 from .sinks.files import archive_bodies, read_archive
+from .sinks.kept import KeptTable
 from .sinks.store import FileStore
 from .sources import tables
 from .streaming import availability as stream_availability
@@ -69,6 +70,11 @@ def _most_frequent(df: DataFrame, col: str):
                    .orderBy(F.col("count").desc(), F.col(col).asc()).select(col).limit(1))
 
 
+def _kept(spark: SparkSession, name: str, out_root: str | None) -> KeptTable:
+    """The table a job keeps under ``out_root``, by default a fresh one under the checkpoint folder."""
+    return KeptTable(spark, out_root or scratch_dir(spark, name))
+
+
 # Flattening --------------------------------------------------------------------------------------
 
 
@@ -104,15 +110,17 @@ def event_presales(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.event_presales(tables.event_pages(spark, data_dir))
 
 
-def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved pages of either resource that yield no record, with the reason."""
-    return records.page_quarantine(tables.event_pages(spark, data_dir), "events").unionByName(
-        records.page_quarantine(tables.attraction_pages(spark, data_dir), "attractions"))
+def page_quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Set aside the saved pages of either resource that yield no record, with the reason."""
+    return _kept(spark, "page-quarantine", out_root).replace(
+        records.page_quarantine(tables.event_pages(spark, data_dir), "events").unionByName(
+            records.page_quarantine(tables.attraction_pages(spark, data_dir), "attractions")))
 
 
-def event_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event record and required field it lacks."""
-    return records.event_record_violations(tables.event_pages(spark, data_dir))
+def event_record_validation(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store every event record and required field it lacks; ``records.clean_events`` gives the others."""
+    return _kept(spark, "record-quarantine", out_root).replace(
+        records.event_record_violations(tables.event_pages(spark, data_dir)))
 
 
 # Request options ---------------------------------------------------------------------------------
@@ -156,21 +164,43 @@ def batch_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Current state and history -----------------------------------------------------------------------
+# A job called again with the same ``out_root`` merges what ``data_dir`` holds into the table it
+# keeps there, be it new runs only or earlier ones too.
+
+
+def _upsert(table: KeptTable, rows: DataFrame, key: str) -> DataFrame:
+    before = table.read()
+    return table.replace(rows if before is None
+                         else latest.upsert_latest(before, rows, [key], latest.record_recency()))
+
 
+def events_current_merge(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge all runs into the table of every event's latest version."""
+    return _upsert(_kept(spark, "events-current", out_root), current_events(spark, data_dir), "event_id")
 
-def events_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every event over all runs."""
-    return current_events(spark, data_dir)
 
+def attractions_current_merge(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge all runs into the table of every attraction's latest version."""
+    return _upsert(_kept(spark, "attractions-current", out_root), current_attractions(spark, data_dir),
+                   "attraction_id")
 
-def attractions_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every attraction over all runs."""
-    return current_attractions(spark, data_dir)
 
+def event_price_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge new runs into the periods during which each event's price range stayed the same.
 
-def event_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods during which each event's price range stayed the same."""
-    return latest.price_history(flat_events(spark, data_dir))
+    New are the pages fetched after the last one merged before, so runs must be
+    merged in the order they were fetched.
+    """
+    table = _kept(spark, "price-history", out_root)
+    history, merged = table.read(), table.through()
+    pages = tables.event_pages(spark, data_dir)
+    newest = tables.event_pages(spark, data_dir, spread=False).agg(F.max("fetched_at")).first()[0]
+    if history is None:
+        return table.replace(latest.price_history(records.flatten_events(pages)), newest)
+    if newest is None or merged is not None and newest <= merged:
+        return history
+    new = pages if merged is None else pages.where(F.col("fetched_at") > F.lit(merged))
+    return table.replace(latest.merge_price_history(history, records.flatten_events(new)), newest)
 
 
 def attraction_upcoming_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,9 +343,9 @@ def lineup_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # Availability ------------------------------------------------------------------------------------
 
 
-def latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest availability record of every event."""
-    return av.latest_availability(tables.availability(spark, data_dir))
+def latest_availability(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Replace the inventory table with the newest availability record of every event."""
+    return _kept(spark, "inventory", out_root).replace(av.latest_availability(tables.availability(spark, data_dir)))
 
 
 def availability_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,14 +373,18 @@ def availability_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_when_checked(tables.availability(spark, data_dir), flat_events(spark, data_dir))
 
 
-def ledger_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The availability hash chain of every event."""
-    return ledger.ledger_chain(tables.availability(spark, data_dir))
+def ledger_chain(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Add blocks to every event's availability chain for the rows it does not hold; earlier blocks stay."""
+    table = _kept(spark, "ledger", out_root)
+    chain, rows = table.read(), tables.availability(spark, data_dir)
+    if chain is None:
+        return table.add(ledger.ledger_chain(rows))
+    return table.add(ledger.extend_chain(ledger.ledger_head(chain), ledger.unchained_rows(chain, rows)))
 
 
 def ledger_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest block of every event's availability chain."""
-    return ledger.ledger_head(ledger_chain(spark, data_dir))
+    return ledger.ledger_head(ledger.ledger_chain(tables.availability(spark, data_dir)))
 
 
 def ledger_verify(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
@@ -362,9 +396,9 @@ def ledger_verify(spark: SparkSession, data_dir: str, stored: DataFrame | None =
 # Counter readings --------------------------------------------------------------------------------
 
 
-def dedup_counter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counter reading once."""
-    return counters.dedup_readings(tables.counter_readings(spark, data_dir))
+def dedup_counter_readings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the table that holds each counter reading once."""
+    return _kept(spark, "readings", out_root).replace(counters.dedup_readings(tables.counter_readings(spark, data_dir)))
 
 
 def hourly_throughput(spark: SparkSession, data_dir: str, start=None, end=None, environment: str = "prod",
@@ -489,7 +523,8 @@ def attraction_report_job(spark: SparkSession, data_dir: str, out_root: str | No
     root = out_root or scratch_dir(spark, "report")
     store = FileStore(spark, f"{root}/tables", f"{root}/csv")
     store.replace("attraction_report", reports.attraction_report(
-        current_attractions(spark, data_dir), current_events(spark, data_dir), latest_availability(spark, data_dir)))
+        current_attractions(spark, data_dir), current_events(spark, data_dir),
+        av.latest_availability(tables.availability(spark, data_dir))))
     return store.read("attraction_report")
 
 

@@ -1,67 +1,41 @@
 """The current availability table, kept up to date from a stream of lookup records.
 
-The table is the state: it is split into hash buckets of ``eventId``, and each
-micro-batch rewrites only the buckets its events fall in. A bucket's new content
-is the newest row per event among its stored rows and the batch's rows, so a
-record that arrives after a newer one never replaces it, and replaying a batch
-rewrites the same content.
+A micro-batch adds only the newest record of each of its events; the newest over all
+additions is the current state, so records may arrive in any order and a repeated
+batch changes nothing. Now and then the additions are merged into one table, so that
+reading it costs no more than its events do.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from ..operators.availability import AVAILABILITY_COLUMNS, availability_recency, latest_availability
-from ..operators.latest import upsert_latest
+from ..operators.availability import latest_availability
 from ..schemas import AVAILABILITY
-from ..settings import enable_checkpoints
+from ..sinks.kept import KeptTable
 from .runner import run_to_end, table_stream
 
-BUCKETS = 64
-TABLE_SCHEMA = "eventId string, status string, resaleStatus string, run_id string, checked_at timestamp, " \
-               "bucket int"
+# Batches added before the table is merged into one again.
+MERGE_EVERY = 32
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("eventId"), F.lit(buckets)).cast("int")
+def merge_latest(batch: DataFrame, path: str, merge_every: int = MERGE_EVERY) -> None:
+    """Upsert the newest record per event of ``batch`` into the table at ``path``."""
+    table = KeptTable(batch.sparkSession, path)
+    stored = table.add(latest_availability(batch))
+    if table.additions() >= merge_every:
+        table.replace(latest_availability(stored))
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stored table with its ``bucket`` column, or None before the first write."""
-    try:
-        return spark.read.schema(TABLE_SCHEMA).parquet(table)
-    except AnalysisException:
-        return None
-
-
-def merge_latest(batch: DataFrame, table: str, buckets: int = BUCKETS) -> None:
-    """Upsert the newest record per event of ``batch`` into the bucketed table at ``table``."""
-    spark = batch.sparkSession
-    incoming = latest_availability(batch).withColumn("bucket", _bucket(buckets))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_current(spark, table)
-    merged = incoming
-    if current is not None:
-        merged = upsert_latest(current.where(F.col("bucket").isin(touched)), incoming, ["eventId"],
-                               availability_recency())
-    # The merged buckets are read from the folder they replace: materialize them first.
-    enable_checkpoints(spark)
-    merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(table)
-
-
-def current_availability(spark: SparkSession, table: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*AVAILABILITY_COLUMNS)
+def current_availability(spark: SparkSession, path: str) -> DataFrame:
+    """The newest record of every event that the stream has delivered."""
+    stored = KeptTable(spark, path).read()
+    return latest_availability(spark.createDataFrame([], AVAILABILITY) if stored is None else stored)
 
 
 def run_latest_availability(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep ``table`` equal to ``latest_availability`` of everything ``source`` has delivered."""
     stream = table_stream(spark, source, AVAILABILITY, max_files_per_trigger)
-    return run_to_end(stream.writeStream.foreachBatch(lambda b, _i: merge_latest(b, table, buckets)), checkpoint)
+    return run_to_end(stream.writeStream.foreachBatch(lambda b, _i: merge_latest(b, table, merge_every)), checkpoint)
