@@ -92,3 +92,27 @@ def test_search_arguments_are_checked(spark):
         jobs.search_requests(spark, "venues", "r")
     reqs = [r.request for r in jobs.search_requests(spark, "attractions", "r", 200, 1).collect()]
     assert reqs == ["discovery/v2/attractions.json?size=200&page=0"]
+
+
+class Paged:
+    """Made-up search service: three pages, of which the last one fails."""
+
+    def __call__(self, method, url, headers, timeout):
+        return (404, "{}") if "page=2" in url else (200, '{"page": {"totalPages": 3}}')
+
+
+def test_search_follows_all_pages_and_keeps_failures(spark):
+    from boxoffice.sources.api import ApiClient
+    client = ApiClient("http://api.test", transport=Paged(), retries=0)
+    got = jobs.search_answers(spark, client, "events", "r", countries=["US", "CA"]).collect()
+    assert sorted((r.country, r.page_no, r.status) for r in got) == [
+        (c, n, s) for c in ("CA", "US") for n, s in ((0, 200), (1, 200), (2, 404))]
+    assert jobs.search_pages(spark, client, "attractions", "r").count() == 2
+
+
+def test_indexed_csv_numbers_all_files_without_gaps(spark, scratch):
+    from boxoffice.sinks.files import write_indexed_csv
+    write_indexed_csv(spark.range(1000).selectExpr("999 - id AS v"), scratch + "/csv", ["v"])
+    got = spark.read.option("header", True).csv(scratch + "/csv")
+    assert len(got.inputFiles()) > 1 and got.columns[1] == "v"
+    assert sorted((int(a), int(b)) for a, b in got.collect()) == [(i, i) for i in range(1000)]
