@@ -21,9 +21,12 @@ from boxoffice.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learnt from the labels table, finds more likely clean than toxic."""
+    """Documents that the toxicity model, learnt from the labels table, does not find more likely toxic than clean.
+
+    A model without any label to learn from is undecided on every document, and all stay.
+    """
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
-    return docs.where(toxicity_score(F.col("text"), learn_weights(docs, labels)) < 0.5)
+    return docs.where(toxicity_score(F.col("text"), learn_weights(docs, labels)) <= 0.5)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +35,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the least id, of each group of near copies."""
+    """One document, that of the least id, of each group of near copies.
+
+    Rows that repeat an id count as one document, and rows without an id stay.
+    """
     copies = near_duplicate_groups(docs, length=3).where(F.col("doc_id") != F.col("component_id"))
     return docs.join(stored(copies.select("doc_id"), "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
