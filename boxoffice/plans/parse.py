@@ -6,7 +6,7 @@ Output layout under ``out_root``::
     quarantine/                                pages that yield no record, with reason
     events/                                    flat event table (Parquet)
     attractions/                               flat attraction table (Parquet)
-    csv/events/, csv/attractions/              one CSV file each, 0-based row number first
+    csv/events/, csv/attractions/              CSV files with a 0-based row number over all of them first
 
 Every output is replaced on each run, so running the job again on the same input
 leaves the same files. The flat tables are read back from their Parquet copies
