@@ -1,23 +1,36 @@
 """A character tagger: bidirectional LSTM with CRF transitions, in numpy.
 
-It tags fixed windows of characters. Tag 0 is outside; kind k begins with tag
+It learns from windows of ``WINDOW`` characters and tags windows of any width. Tag 0 is outside; kind k begins with tag
 2k + 1 and goes on with tag 2k + 2.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 
 WINDOW = 48
 _CLASSES = 98
+# No character beyond U+3000 is a space.
+_CLASS_OF = np.array([c - 31 if 32 <= c <= 126 else 96 if chr(c).isspace() else 97 for c in range(0x3002)], np.uint8)
+
+
+def char_classes(text: str) -> np.ndarray:
+    """Class number of every character: ASCII characters apart, all letters beyond together."""
+    return _CLASS_OF[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 0x3001)]
 
 
-def char_classes(window: str) -> np.ndarray:
-    """Class numbers of ``window``, padded to ``WINDOW``: ASCII characters apart, all letters beyond together."""
-    codes = np.zeros(WINDOW, np.int64)
-    for i, c in enumerate(window[:WINDOW]):
-        codes[i] = ord(c) - 31 if " " <= c <= "~" else 96 if c.isspace() else 97
-    return codes
+def windows(values: np.ndarray, width: int = WINDOW, margin: int = WINDOW // 4) -> np.ndarray:
+    """Windows of ``width`` over all ``values``, a row each, with zeros before the first value and after the last.
+
+    Neighbours overlap by two margins: the rows in turn, without ``margin`` values at
+    either end, are ``values`` again.
+    """
+    step = width - 2 * margin
+    padded = np.zeros(-(-len(values) // step) * step + 2 * margin, values.dtype)
+    padded[margin:margin + len(values)] = values
+    return np.lib.stride_tricks.sliding_window_view(padded, width)[::step] if len(values) else np.empty((0, width), values.dtype)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -120,10 +133,43 @@ class CharTagger:
             self.p[k] -= rate * (m / (1 - 0.9 ** self.steps)) / (np.sqrt(v / (1 - 0.99 ** self.steps)) + 1e-7)
         return float((total - score).mean())
 
+    def _states(self, codes: np.ndarray, way: str) -> np.ndarray:
+        """What ``_lstm`` gives for ``codes`` (time, row), without what only learning needs."""
+        # One block a gate keeps every step on whole arrays; a sigmoid is a tanh of half its input.
+        gates = lambda w: np.ascontiguousarray((w * np.repeat(np.float32([.5, 1]), [3 * self.hidden, self.hidden]))
+                                               .reshape(-1, 4, self.hidden).swapaxes(0, 1))
+        inputs, weights = gates(self.p["embed"] @ self.p[f"{way}_x"] + self.p[f"{way}_b"]), gates(self.p[f"{way}_h"])
+        h = c = np.zeros((codes.shape[1], self.hidden), np.float32)
+        states, z = np.empty((*codes.shape, self.hidden), np.float32), np.empty((4, *h.shape), np.float32)
+        for t, now in enumerate(codes):
+            np.matmul(h, weights, out=z)
+            z += inputs.take(now, 1)
+            np.tanh(z, out=z)
+            z[:3] += 1
+            z[:3] *= np.float32(.5)
+            c = z[1] * c + z[0] * z[3]
+            h = np.multiply(z[2], np.tanh(c), out=states[t])
+        return states
+
     def decode(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per window the best tags, and the probability of each of them."""
-        e, _ = self._emissions(codes)
-        ahead, back, total = self._marginals(e)
+        """Per window the best tags, and the probability of each of them; 1 where the whole window is outside."""
+        ahead, back = self._states(codes.T, "ahead"), self._states(codes.T[::-1], "back")[::-1]
+        e = ahead @ self.p["out"][:self.hidden] + back @ self.p["out"][self.hidden:] + self.p["bias"]
+        tags, sure = np.zeros(codes.shape, np.int64), np.ones(codes.shape, np.float32)
+        # Each tag other than 0 touches two moves. Where it costs more than they can gain, no path beats staying outside.
+        gain = 2 * max(0.0, float(self.p["move"].max() - self.p["move"][0, 0]))
+        other = reduce(np.maximum, (e[:, :, k] for k in range(1, self.tags)))
+        rows = np.flatnonzero((e[:, :, 0] - other).min(0) <= gain)
+        if len(rows):
+            tags[rows] = self._best_path(e[:, rows])
+            rows = rows[tags[rows].any(1)]
+        if len(rows):
+            ahead, back, total = self._marginals(e[:, rows])
+            chance = np.exp(ahead + back - total[:, None])
+            sure[rows] = np.take_along_axis(chance, tags[rows].T[:, :, None], 2)[:, :, 0].T
+        return tags, sure
+
+    def _best_path(self, e: np.ndarray) -> np.ndarray:
         best, came = e[0], np.zeros(e.shape, np.int8)
         for t in range(1, len(e)):
             step = best[:, :, None] + self.p["move"]
@@ -132,5 +178,4 @@ class CharTagger:
         tags[-1] = best.argmax(1)
         for t in range(len(e) - 1, 0, -1):
             tags[t - 1] = came[t][rows, tags[t]]
-        sure = np.exp(ahead + back - total[:, None])[np.arange(len(e))[:, None], rows, tags]
-        return tags.T, sure.T
+        return tags.T

@@ -3,9 +3,8 @@
 Plain patterns with their checks (digits, Luhn sum, number range) find what is
 written in the usual way. A character tagger learnt from those finds adds what is
 written otherwise: without the plus sign, with unusual separators, with "(at)".
-Every kind holds a digit or an at sign, so the tagger reads overlapping windows
-around these and skips plain prose. What its windows say is settled for the
-whole text at once: the set of spans without overlap that is surest in sum.
+It reads every text from end to end in overlapping windows. What the windows say is settled for the whole text at once: the set of
+spans without overlap that is surest in sum.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import ship_package
-from .char_tagger import WINDOW, CharTagger, char_classes
+from .char_tagger import WINDOW, CharTagger, char_classes, windows
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -32,7 +31,8 @@ _NUMBERS = {
     "card": re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-_SPOT = re.compile(r"[0-9@]")
+# How many characters the tagger reads at once, and how many of them at either end only as context.
+_WIDTH, _MARGIN = 480, 24
 
 Span = tuple[str, int, int]
 
@@ -73,18 +73,6 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [(kind, *m.span()) for kind, pattern in _NUMBERS.items() for m in pattern.finditer(text) if holds(kind, m[0])]
 
 
-def windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover every digit and at sign with half a window around."""
-    starts: list[int] = []
-    for m in _SPOT.finditer(text):
-        first = max(0, m.start() - WINDOW // 2)
-        if not starts or first > starts[-1] + WINDOW // 2:
-            starts.append(first)
-        elif m.start() > starts[-1] + WINDOW // 2:
-            starts.append(starts[-1] + WINDOW // 4)
-    return starts
-
-
 def _disguised(text: str, span: Span, r: np.random.Generator) -> str:
     """``span`` of ``text`` in an unusual writing."""
     kind, word = span[0], text[span[1]:span[2]]
@@ -97,8 +85,8 @@ def _disguised(text: str, span: Span, r: np.random.Generator) -> str:
     return word.replace(".", r.choice([" . ", ",", "-"]))
 
 
-def examples(text: str, seed: int) -> list[tuple[str, list[int]]]:
-    """Windows of ``text`` with a tag per character; a third of the spans are rewritten in an unusual way."""
+def examples(text: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Character classes of all windows of ``text``, and their tags; a third of the spans are rewritten in an unusual way."""
     r = np.random.default_rng(seed)
     spans, done = sorted(pattern_spans(text), key=lambda s: (s[1], s[1] - s[2])), 0
     parts, tags = [], []
@@ -112,35 +100,41 @@ def examples(text: str, seed: int) -> list[tuple[str, list[int]]]:
         done = end
     text = "".join(parts) + text[done:]
     tags += [0] * (len(text) - len(tags))
-    return [(text[s:s + WINDOW], tags[s:s + WINDOW]) for s in windows(text)]
+    return windows(char_classes(text)), windows(np.array(tags, np.uint8))
 
 
 def learn_tagger(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000, max_windows: int = 2500,
                  passes: int = 8) -> CharTagger | None:
     """A tagger learnt from the patterns' finds in about ``sample_rows`` texts that hold a digit or an at sign.
 
-    At most ``max_windows`` windows of 48 characters are learnt from, so the work is
-    the same for any corpus. The sample is drawn by a hash of the text: reruns learn
-    the same tagger. Without any such text there is none.
+    At most ``max_windows`` windows of 48 characters that hold a digit, an at sign or
+    personal data are learnt from, and half as many of plain prose, so the work is the
+    same for any corpus. The sample is drawn by a hash of the text: reruns learn the
+    same tagger. Without any such text there is none.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]")) \
         .withColumn("place", F.xxhash64("text"))
     share = min(1.0, sample_rows / max(1, texts.count()))
 
+    spots = char_classes("0123456789@")
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(p + i, w, t) for p, text in zip(batch["place"], batch["text"])
-                    for i, (w, t) in enumerate(examples(text, p & 0xFFFFFFFF))]
-            yield pd.DataFrame(rows, columns=["place", "window", "tags"])
+            rows = []
+            for place, text in zip(batch["place"], batch["text"]):
+                codes, tags = examples(text, place & 0xFFFFFFFF)
+                prose = ~(np.isin(codes, spots) | (tags > 0)).any(1)
+                rows += [(place, i, *x) for i, x in enumerate(zip(prose.tolist(), map(bytes, codes), map(bytes, tags)))]
+            yield pd.DataFrame(rows, columns=["place", "n", "prose", "codes", "tags"])
 
     drawn = texts.where(F.pmod("place", F.lit(1 << 30)) < int(share * (1 << 30))).select("text", "place")
-    rows = drawn.mapInPandas(cut, "place bigint, window string, tags array<int>") \
-        .orderBy(F.xxhash64("place"), "window").limit(max_windows).collect()
+    cuts = drawn.mapInPandas(cut, "place bigint, n int, prose boolean, codes binary, tags binary") \
+        .orderBy(F.xxhash64("place", "n"), "codes")
+    rows = cuts.where("not prose").limit(max_windows).collect() + cuts.where("prose").limit(max_windows // 2).collect()
     if not rows:
         return None
-    codes = np.stack([char_classes(r.window) for r in rows])
-    tags = np.stack([np.pad(r.tags, (0, WINDOW - len(r.tags))) for r in rows])
+    codes, tags = (np.stack([np.frombuffer(r[name], np.uint8) for r in rows]).astype(np.int64) for name in ("codes", "tags"))
     tagger, order = CharTagger(len(KINDS)), np.random.default_rng(1)
     for k in range(passes):
         for part in np.array_split(order.permutation(len(rows)), max(1, len(rows) // 48)):
@@ -166,29 +160,41 @@ def _best_set(spans: list[tuple[int, int, float, str]]) -> list[tuple[int, int,
     return best
 
 
+def _runs(tags: np.ndarray, chance: np.ndarray) -> list[tuple[int, int, float, str]]:
+    """Start, end, least probability and kind of every span in ``tags``."""
+    kinds = (tags + 1) // 2
+    new = (tags % 2 == 1) | (np.diff(kinds, prepend=0) != 0)
+    bounds = [*np.flatnonzero(new).tolist(), len(tags)]
+    return [(a, b, round(float(chance[a:b].min()), 4), KINDS[kinds[a] - 1]) for a, b in zip(bounds, bounds[1:]) if kinds[a]]
+
+
 def tagged_spans(texts: list[str], tagger: CharTagger, sure: float = 0.9) -> list[list[Span]]:
     """Per text the spans of which the tagger is ``sure`` at every character."""
-    cuts = [(i, s) for i, text in enumerate(texts) for s in windows(text)]
-    found: list[list] = [[] for _ in texts]
-    for first in range(0, len(cuts), 512):
-        part = cuts[first:first + 512]
-        tags, chance = tagger.decode(np.stack([char_classes(texts[i][s:s + WINDOW]) for i, s in part]))
-        for row in np.flatnonzero(tags.any(1)):
-            i, s = part[row]
-            size = min(WINDOW, len(texts[i]) - s)
-            at = 0
-            while at < size:
-                tag, end = tags[row, at], at + 1
-                if tag % 2:
-                    while end < size and tags[row, end] == tag + 1:
-                        end += 1
-                    # A span cut off by the window's edge is whole in the next window.
-                    whole = (at > 0 or s == 0) and (end < WINDOW or s + end == len(texts[i]))
-                    least = float(chance[row, at:end].min())
-                    if whole and least >= sure:
-                        found[i].append((s + at, s + end, round(least, 4), KINDS[tag // 2]))
-                at = end
-    return [[(kind, a, b) for a, b, _, kind in _best_set(spans)] for spans in found]
+    step, found = _WIDTH - 2 * _MARGIN, [[] for _ in texts]
+    waiting: list[tuple[int, np.ndarray]] = []
+
+    def settle() -> None:
+        codes = np.concatenate([rows for _, rows in waiting])
+        tags, chance = map(np.concatenate, zip(*(tagger.decode(codes[k:k + 512]) for k in range(0, len(codes), 512))))
+        first = 0
+        for i, rows in waiting:
+            own, sures = tags[first:first + len(rows)], chance[first:first + len(rows)]
+            first += len(rows)
+            hits = np.flatnonzero(own.any(1))
+            if not len(hits):
+                continue
+            spans = [(k * step + a - _MARGIN, k * step + b - _MARGIN, p, kind) for k in hits.tolist()
+                     for a, b, p, kind in _runs(own[k], sures[k]) if a > 0 and b < _WIDTH]
+            found[i] = [(kind, a, b) for a, b, _, kind in _best_set([s for s in spans if s[2] >= sure])]
+        waiting.clear()
+
+    for i, text in enumerate(texts):
+        waiting.append((i, windows(char_classes(text), _WIDTH, _MARGIN)))
+        if sum(len(w) for _, w in waiting) >= 512:
+            settle()
+    if waiting:
+        settle()
+    return found
 
 
 def find_personal_data(docs: DataFrame, tagger: CharTagger | None, id_col: str = "doc_id",
@@ -215,10 +221,10 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, id_col: str =
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             out: list[list[dict]] = [[] for _ in batch]
-            marked = [i for i, t in enumerate(batch) if t and _SPOT.search(t)]
-            texts = [batch.iloc[i] for i in marked]
+            filled = [i for i, t in enumerate(batch) if t]
+            texts = [batch.iloc[i] for i in filled]
             tagged = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
-            for i, text, t in zip(marked, texts, tagged):
+            for i, text, t in zip(filled, texts, tagged):
                 out[i] = spans_of(text, t)
             yield pd.Series(out, batch.index)
 

@@ -3,8 +3,8 @@ import re
 
 import numpy as np
 
-from boxoffice.llm.char_tagger import WINDOW, CharTagger
-from boxoffice.llm.personal_data import _best_set, find_personal_data, learn_tagger, luhn, pattern_spans, windows
+from boxoffice.llm.char_tagger import WINDOW, CharTagger, windows
+from boxoffice.llm.personal_data import _best_set, find_personal_data, learn_tagger, luhn, pattern_spans
 
 from .corpus import ODD_TEXTS, documents, sentence
 
@@ -54,12 +54,11 @@ def test_patterns_match_plain_search():
         pattern_spans(long)
 
 
-def test_windows_cover_every_spot():
-    r = random.Random(2)
-    for _ in range(300):
-        text = "".join(r.choices("abc 1@", [9, 9, 9, 9, .3, .1], k=r.randrange(400)))
-        starts = windows(text)
-        assert all(any(s <= m.start() < s + WINDOW for s in starts) for m in re.finditer("[0-9@]", text))
+def test_windows_cover_every_value():
+    for n in [0, 1, 23, 24, 25, 400]:
+        values = np.arange(1, n + 1)
+        assert windows(values, 48, 12)[:, 12:-12].ravel()[:n].tolist() == values.tolist()
+    assert windows(values, 48, 12).shape[1] == 48
 
 
 def test_gradients_match_small_changes():
@@ -106,3 +105,18 @@ def test_unusual_writing_is_found_and_prose_left_alone(spark):
     assert sum(len(got[i]) > 0 for i in range(100, 200)) >= 70
     assert sum(any(not s.by_pattern for s in got[i]) for i in range(200, len(texts))) <= 3
     assert find_personal_data(documents(spark, []), None).collect() == []
+
+
+def test_addresses_without_digits_are_found_in_prose(spark):
+    r = random.Random(4)
+    names, hosts = ["jane.doe", "support", "ann", "bob.k", "customer.care"], ["example.com", "customer-service.example.com", "mail.example.org"]
+    # Invented addresses for the test.
+    mail = lambda at: f"{r.choice(names)}{at}{r.choice(hosts)}"
+    texts = lambda at, n: [f"{sentence(r, 30)} {mail(at)} {sentence(r, 30)}" for _ in range(n)]
+    tagger = learn_tagger(documents(spark, texts("@", 900)))
+    for at in ("(at)", " @ "):
+        unusual = texts(at, 100)
+        rows = find_personal_data(documents(spark, unusual), tagger).collect()
+        whole = sum(any(at in unusual[x.doc_id][s.start:s.end] and unusual[x.doc_id][s.end - 4:s.end] in (".com", ".org")
+                        for s in x.spans) for x in rows)
+        assert whole >= 80, (at, whole)
