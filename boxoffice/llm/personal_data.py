@@ -3,7 +3,8 @@
 Plain patterns with their checks (digits, Luhn sum, number range) find what is
 written in the usual way. A character tagger learnt from those finds adds what is
 written otherwise: without the plus sign, with unusual separators, with "(at)".
-It reads every text from end to end in overlapping windows. What the windows say is settled for the whole text at once: the set of
+It reads every text from end to end in overlapping windows and joins what their
+edges cut. What the windows say is settled for the whole text at once: the set of
 spans without overlap that is surest in sum.
 """
 
@@ -185,6 +186,9 @@ def tagged_spans(texts: list[str], tagger: CharTagger, sure: float = 0.9) -> lis
                 continue
             spans = [(k * step + a - _MARGIN, k * step + b - _MARGIN, p, kind) for k in hits.tolist()
                      for a, b, p, kind in _runs(own[k], sures[k]) if a > 0 and b < _WIDTH]
+            # What no window sees whole is joined from the middle parts of neighbours.
+            joined = _runs(own[:, _MARGIN:-_MARGIN].ravel(), sures[:, _MARGIN:-_MARGIN].ravel())
+            spans += [s for s in joined if s[0] // step != (s[1] - 1) // step]
             found[i] = [(kind, a, b) for a, b, _, kind in _best_set([s for s in spans if s[2] >= sure])]
         waiting.clear()
 

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from boxoffice.llm.char_tagger import WINDOW, CharTagger, windows
-from boxoffice.llm.personal_data import _best_set, find_personal_data, learn_tagger, luhn, pattern_spans
+from boxoffice.llm.personal_data import _best_set, find_personal_data, learn_tagger, luhn, pattern_spans, tagged_spans
 
 from .corpus import ODD_TEXTS, documents, sentence
 
@@ -61,6 +61,22 @@ def test_windows_cover_every_value():
     assert windows(values, 48, 12).shape[1] == 48
 
 
+class Marker:
+    """Tags every ``x`` as part of an email, however much of it a window holds."""
+
+    def decode(self, codes):
+        inside = codes == ord("x") - 31
+        begins = inside & ~np.pad(inside, ((0, 0), (1, 0)))[:, :-1]
+        begins[:, 0] = False
+        return np.where(begins, 1, np.where(inside, 2, 0)), np.ones(codes.shape)
+
+
+def test_spans_cut_by_windows_are_joined():
+    texts = ["." * before + "x" * size + "." * 700 for before in range(0, 900, 13) for size in (1, 40, 300, 1000)]
+    for text, found in zip(texts, tagged_spans(texts, Marker())):
+        assert found == [("email", text.index("x"), text.rindex("x") + 1)]
+
+
 def test_gradients_match_small_changes():
     r = np.random.default_rng(0)
     codes, tags = r.integers(1, 90, (3, WINDOW)), r.integers(0, 5, (3, WINDOW))
