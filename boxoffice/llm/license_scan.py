@@ -65,7 +65,7 @@ class LicenseIndex:
         self.known = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
 
     def find(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
-        """Name, coverage, and start and end in code points of every licence text, best first, none overlapping."""
+        """Name, coverage, and start and end in code points of every licence text, longest first, none overlapping."""
         words = plain_words(text)
         if len(words) < SHINGLE or not len(self.known):
             return []
@@ -80,6 +80,11 @@ class LicenseIndex:
         numbers, found = hash_all(words), []
         for t, offsets in starts.items():
             template = self.words[t]
+            least = self.coverage * len(template)
+            if len(words) < least:
+                continue
+            # No more words can align than those of the text that the template has at all.
+            shared = np.concatenate([[0], np.cumsum(np.isin(numbers, template))])
             band, done = 2 + len(template) // 8, -len(words)
             for start in sorted(offsets):
                 if start <= done:
@@ -87,10 +92,13 @@ class LicenseIndex:
                 done = start + band // 2
                 # The text may lag behind the template or run ahead of it by half the band.
                 low = start - band // 2
+                first, last = np.clip([low, low + len(template) + 2 * band], 0, len(words))
+                if shared[last] - shared[first] < least:
+                    continue
                 blank = np.zeros(max(0, -low), np.uint64)
                 part = np.concatenate([blank, numbers[max(0, low):max(0, low) + len(template) + 2 * band]])
                 matched, end = _last_match(template, part, band)
-                if matched >= self.coverage * len(template):
+                if matched >= least:
                     # Aligned backwards from its end, the match gives its start.
                     back = np.concatenate([np.zeros(band // 2, np.uint64), part[:end][::-1]])
                     size = _last_match(template[::-1], back, band)[1] - band // 2
@@ -98,7 +106,7 @@ class LicenseIndex:
         spans = [m.span() for m in re.finditer(rb"[^ \t\n\x0b\x0c\r]+", text.translate(_PLAIN))]
         kept: list[tuple[str, float, int, int]] = []
         taken = np.zeros(len(words), bool)
-        for share, _, first, last, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+        for share, _, first, last, name in sorted(found, key=lambda x: (-x[1], -x[0], x[2:])):
             last = min(last, len(words))
             if not taken[first:last].any():
                 taken[first:last] = True
@@ -113,7 +121,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]], id_col: str
     """``id_col``, ``license``, ``coverage``, ``start`` and ``end`` (code points) of every licence text.
 
     A template counts where the share ``coverage`` of its words aligns. Of templates
-    that overlap in a document the best covered, then the longest, is reported. Words
+    that overlap in a document the one with the most words there, then the best covered, is reported. Words
     are compared in lower case without ASCII punctuation. ``templates`` are names and
     wordings from code, not from a table, so what is sent to the tasks stays small.
     Null, empty and very short texts have no licence; rows count one by one.

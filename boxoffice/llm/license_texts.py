@@ -1,4 +1,10 @@
-"""Wording of common licences: the notices that files carry, and short licences in full."""
+"""Wording of common licences: one-line notices, the headers that source files carry, and the terms in full.
+
+The terms of long licences are in ``licenses/``, without the appendix that shows
+how to apply them.
+"""
+
+from importlib.resources import files
 
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -29,4 +35,32 @@ distribution. Neither the name of the copyright holder nor the names of its cont
 promote products derived from this software without specific prior written permission.""",
 }
 
-TEMPLATES = [*NOTICES.items(), *FULL_TEXTS.items()]
+_GRANT = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as
+published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
+_NO_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should
+have received a copy of the GNU {0} along with this program. If not, see https://www.gnu.org/licenses."""
+_GNU = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+
+HEADERS = [
+    *((name, _GRANT.format(*words)) for name, words in _GNU.items()),
+    *((name, f"{_GRANT} {_NO_WARRANTY}".format(*words)) for name, words in _GNU.items()),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0."""),
+]
+
+TERMS = [(name, (files(__package__) / "licenses" / f"{name}.txt").read_text("utf-8"))
+         for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")]
+
+TEMPLATES = [*NOTICES.items(), *HEADERS, *FULL_TEXTS.items(), *TERMS]

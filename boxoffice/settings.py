@@ -90,7 +90,7 @@ def ship_package(spark: SparkSession) -> None:
     archive = Path(folder.name, "boxoffice.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for file in sorted(package.rglob("*")):
-            if file.suffix in (".py", ".sql"):
+            if file.suffix in (".py", ".sql", ".txt"):
                 zf.write(file, file.relative_to(package.parent))
     sc.addPyFile(str(archive))
     _shipped[sc.applicationId] = folder

@@ -44,6 +44,20 @@ def test_changed_templates_are_found_where_they_stand(name, text):
     assert whole[start:end].strip(".,() ") == inside.strip(".,() ")
 
 
+def test_file_headers_and_terms_are_found():
+    index = LicenseIndex(TEMPLATES, .8)
+    header = """# This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version {} of the License, or
+    # (at your option) any later version."""
+    for version in "23":
+        assert [x[0] for x in index.find(header.format(version).encode())] == [f"GPL-{version}.0"]
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"):
+        terms = max((text for n, text in TEMPLATES if n == name), key=len)
+        (found, coverage, start, end), = index.find(("Our terms. " + terms).encode())
+        assert len(terms) > 5000 and (found, coverage) == (name, 1.0) and end - start > .99 * len(terms.strip())
+
+
 def test_rows_and_odd_texts(spark):
     texts = [*ODD_TEXTS, "Released under the MIT License. Licensed under CC BY-NC 4.0.", "released under no license at all", sentence(random.Random(2), 9000)]
     rows = find_licenses(documents(spark, texts), TEMPLATES).collect()
