@@ -1,6 +1,6 @@
 """Find licence texts in documents, also where words were changed, added or left out.
 
-Each template is winnowed: of every few neighbouring word shingles the one with
+Each template but the short ones is winnowed: of every few neighbouring word shingles the one with
 the least hash is kept. An inverted index from these fingerprints to template and
 place picks candidates. Each candidate is aligned word by word with the template
 inside a narrow band around the place where they met, which gives the share of
@@ -23,6 +23,8 @@ from .words import _PLAIN, hash_all, plain_words, shingle_hashes
 
 SHINGLE = 3
 WINDOW = 3
+# Templates of fewer shingles keep them all: a single changed word may leave just one.
+SHORT = 50
 
 
 def winnowed(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -60,7 +62,7 @@ class LicenseIndex:
         self.places = defaultdict(list)
         for t, (_, text) in enumerate(templates):
             hashes = shingle_hashes(plain_words(text.encode()), SHINGLE)
-            for at in winnowed(hashes):
+            for at in winnowed(hashes) if len(hashes) >= SHORT else range(len(hashes)):
                 self.places[int(hashes[at])].append((t, int(at)))
         self.known = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
 

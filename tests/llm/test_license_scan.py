@@ -44,6 +44,13 @@ def test_changed_templates_are_found_where_they_stand(name, text):
     assert whole[start:end].strip(".,() ") == inside.strip(".,() ")
 
 
+def test_short_notices_are_found_by_any_shingle():
+    index = LicenseIndex(TEMPLATES, .8)
+    for text in ("Published under the MIT License", "Released under the MIT Licence",
+                 "Available under CC BY 4.0", "Released under the 3-Clause BSD Licence"):
+        assert len(index.find(text.encode())) == 1, text
+
+
 def test_file_headers_and_terms_are_found():
     index = LicenseIndex(TEMPLATES, .8)
     header = """# This program is free software: you can redistribute it and/or modify
