@@ -55,8 +55,9 @@ def path_templates(urls: DataFrame, depth: int = 4, min_share: float = 0.02, z:
     """``urls`` (``host``, ``path``, ``bad``) with ``template``.
 
     ``bad`` is 1 or 0 for labelled pages, else null. A segment value must hold at
-    least ``min_share`` of its siblings' pages to be more than a variable. Segments
-    below ``depth`` levels count as one variable rest.
+    least ``min_share`` of its siblings' pages to be more than a variable. Below
+    ``depth`` levels, segments count as one variable rest where the labels of the pages
+    there all agree, as no branch can differ then.
     """
     parts = F.filter(F.split("path", "/"), lambda x: x != "")
     labelled = F.col("bad").isNotNull().cast("bigint")
@@ -65,7 +66,19 @@ def path_templates(urls: DataFrame, depth: int = 4, min_share: float = 0.02, z:
         .select("host", "path", "bad", (labelled * F.col("n")).alias("labelled"),
                 (F.coalesce("bad", F.lit(0)) * F.col("n")).alias("bad_n"), "n", parts.alias("parts"),
                 F.lit("").alias("template"))
-    for level in range(depth):
+    level = 0
+    while True:
+        if level >= depth:
+            deeper = F.size("parts") > level
+            mixed = tree.where(deeper).groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("bad_n").alias("b")) \
+                .where((F.col("b") > 0) & (F.col("b") < F.col("l"))).select("host", "template", F.lit(True).alias("mixed"))
+            mixed = stored(mixed, "url-mixed")
+            if mixed.isEmpty():
+                break
+            ends = deeper & F.col("mixed").isNull()
+            tree = tree.join(mixed, ["host", "template"], "left") \
+                .withColumns({"template": F.when(ends, F.concat("template", F.lit("/" + WILDCARD * 2))).otherwise(F.col("template")),
+                              "parts": F.when(ends, F.slice("parts", 1, level)).otherwise(F.col("parts"))}).drop("mixed")
         tree = tree.withColumn("part", F.get("parts", F.lit(level)))
         sums = [F.sum(c).alias(c) for c in ("n", "labelled", "bad_n")]
         branches = tree.where(F.col("part").isNotNull()).groupBy("host", "template", "part").agg(*sums)
@@ -77,7 +90,8 @@ def path_templates(urls: DataFrame, depth: int = 4, min_share: float = 0.02, z:
         name = F.when(F.col("part").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "part")).otherwise("/" + WILDCARD)
         tree = tree.join(stored(own, "url-branches"), ["host", "template", "part"], "left") \
             .withColumn("template", F.concat("template", name)).drop("part", "own").checkpoint()
-    rest = F.when(F.size("parts") > depth, "/" + WILDCARD * 2).otherwise("")
+        level += 1
+    rest = F.when(F.size("parts") > level, "/" + WILDCARD * 2).otherwise("")
     templates = tree.select("host", "path", F.concat("template", rest).alias("template")).distinct()
     return urls.join(templates, ["host", "path"])
 

@@ -47,5 +47,13 @@ def test_unruled_pages_follow_their_template(spark):
     assert {got[i].template for i in range(680, 740)} == {"/spam/*/*/*/**"}
 
 
+def test_branches_below_the_fifth_segment_are_judged_apart(spark):
+    rules = {"deep.com/a/b/c/d/e/bad/x": "block", "deep.com/a/b/c/d/e/ok/x": "allow"}
+    urls = [(f"http://deep.com/a/b/c/d/e/{kind}/{page}{i}",) for kind in ("bad", "ok") for page in "xy" for i in range(50)]
+    rows = judge_urls(spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "page_id int, url string"), rules).collect()
+    assert len(rows) == len(urls)
+    assert all(x.verdict == ("block" if "/bad/" in x.path else "allow") for x in rows)
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
