@@ -7,11 +7,14 @@ bytes touches ASCII only, needs no decoding and is the same everywhere.
 from __future__ import annotations
 
 import itertools
+import re
+from collections.abc import Iterator
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
 SPACE = b" \t\n\x0b\x0c\r"
+_GAP = re.compile(rb"[ \t-\r]")
 
 # ASCII punctuation becomes a space and A-Z becomes a-z; other bytes stay.
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(128)).lower() \
@@ -23,6 +26,17 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
+def word_parts(text: bytes | None, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text as written, in lists from about ``size`` bytes each, so that long texts fit in memory."""
+    text, start = text or b"", 0
+    while start < len(text):
+        gap = _GAP.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        if words := text[start:end].split():
+            yield words
+        start = end
+
+
 def hash_all(parts: list[bytes], seed: int = 42) -> np.ndarray:
     """The unsigned 64-bit hash of every part."""
     return np.fromiter(map(xxh64_intdigest, parts, itertools.repeat(seed)), np.uint64, len(parts))
