@@ -17,6 +17,7 @@ from .license_scan import find_licenses
 from .license_texts import TEMPLATES
 from .line_dedup import drop_repeated_lines
 from .mixing import mixing_report
+from .outlier_texts import judge_texts
 from .personal_data import KINDS, find_personal_data, learn_tagger
 from .simhash import near_duplicate_groups
 from .toxicity import learn_weights, toxicity_score
@@ -109,3 +110,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_personal_data(docs, learn_tagger(docs)).select(
         "doc_id", *counts, F.sha2(written(F.filter("spans", lambda s: s["by_pattern"])).cast("binary"), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is like the others of its language and source, with the statistics that tell."""
+    return judge_texts(_table(spark, data_dir, "documents"))

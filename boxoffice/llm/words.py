@@ -48,13 +48,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash per run of ``length`` word hashes."""
+    out = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
+    for k in range(length):
+        out = mix(out + hashes[k:k + len(out)])
+    return out
+
+
 def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
     """One hash per run of ``length`` words, in text order; fewer words make one shingle of them all."""
     if not words:
         return np.empty(0, np.uint64)
-    length = min(length, len(words))
-    hashes = hash_all(words)
-    out = np.zeros(len(words) - length + 1, np.uint64)
-    for k in range(length):
-        out = mix(out + hashes[k:k + len(out)])
-    return out
+    return window_hashes(hash_all(words), min(length, len(words)))
