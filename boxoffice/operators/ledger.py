@@ -105,10 +105,15 @@ def ledger_head(chain: DataFrame) -> DataFrame:
 
 
 def unchained_rows(chain: DataFrame, availability: DataFrame) -> DataFrame:
-    """Availability rows whose payload no block of their event's chain holds yet."""
-    rows = availability.withColumn("_payload", row_payload())
-    held = chain.select("eventId", F.col("payload").alias("_payload"))
-    return rows.join(held, ["eventId", "_payload"], "left_anti").select(availability.columns)
+    """Availability rows that no block of their event's chain holds yet.
+
+    A row that occurs more often than blocks hold it is returned as often as blocks are missing.
+    """
+    rows = availability.groupBy(availability.columns).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_payload", row_payload())
+    held = chain.groupBy("eventId", F.col("payload").alias("_payload")).agg(F.count(F.lit(1)).alias("_blocks"))
+    missing = F.col("_rows") - F.coalesce("_blocks", F.lit(0))
+    return rows.join(held, ["eventId", "_payload"], "left").where(missing > 0) \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), missing))).select(availability.columns)
 
 
 def extend_chain(heads: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ def publish_run(store: FileStore, flat_events: DataFrame, flat_attractions: Data
     """Publish one run and return its joined table as stored."""
     run = F.col("run_id") == F.lit(run_id)
     runs = flat_events.sparkSession.createDataFrame([(run_id,)], "run_id string")
-    _publish(store, runs, flat_events.where(run), flat_attractions.where(run), availability.where(run),
-             availability.where(run))
+    _publish(store, runs, flat_events.where(run), flat_attractions.where(run), availability.where(run), run_id)
     return store.read("aggregated").where(run).select(*flat_events.columns, "status", "resaleStatus")
 
 
@@ -36,22 +35,22 @@ def publish_runs(store: FileStore, runs: DataFrame, flat_events: DataFrame, flat
                  availability: DataFrame) -> None:
     """Publish every run in ``runs`` (column ``run_id``)."""
     keep = runs.select("run_id").distinct()
-    last = keep.agg(F.max("run_id").alias("run_id"))
+    last = keep.agg(F.max("run_id")).first()[0]
     _publish(store, keep,
              flat_events.join(keep, "run_id", "left_semi"),
              flat_attractions.join(keep, "run_id", "left_semi"),
-             availability.join(keep, "run_id", "left_semi"),
-             availability.join(last, "run_id", "left_semi"))
-
-
-def _publish(store, runs, events, attractions, availability, inventory) -> None:
-    store.publish_runs("events", events, runs)
-    store.publish_runs("attractions", attractions, runs)
-    # The stored events are read back, so page bodies are parsed once.
-    stored = store.read("events").join(runs, "run_id", "left_semi").select(events.columns)
-    store.publish_runs("aggregated", join_event_inventory(stored, availability), runs)
-    store.replace(INVENTORY, inventory)
-    store.record_runs(runs)
+             availability.join(keep, "run_id", "left_semi"), last)
+
+
+def _publish(store, runs, events, attractions, availability, inventory_run) -> None:
+    """Write all four tables and show them to readers together."""
+    with store.commit():
+        store.publish_runs("events", events, runs)
+        store.publish_runs("attractions", attractions, runs)
+        # The stored events are read back, so page bodies are parsed once.
+        stored = store.read("events").join(runs, "run_id", "left_semi").select(events.columns)
+        store.publish_runs("aggregated", join_event_inventory(stored, availability), runs)
+        store.replace(INVENTORY, availability.where(F.col("run_id") == F.lit(inventory_run)), inventory_run)
 
 
 def _latest_run_sql() -> str:

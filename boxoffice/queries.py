@@ -17,7 +17,7 @@ from .operators import latest, ledger, legacy, records, reports, runs
 from .operators.ordering import add_ordinal
 from .plans import exchanges, parse, warehouse
 from .schemas import COUNTER_READINGS, EVENT_CONTENT_COLUMNS
-from .settings import scratch_dir
+from .settings import scratch_dir, stored
 from .sinks.files import archive_bodies, read_archive
 from .sinks.kept import KeptTable
 from .sinks.store import FileStore
@@ -188,19 +188,29 @@ def attractions_current_merge(spark: SparkSession, data_dir: str, out_root: str
 def event_price_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge new runs into the periods during which each event's price range stayed the same.
 
-    New are the pages fetched after the last one merged before, so runs must be
-    merged in the order they were fetched.
+    New are the pages not merged before, in whatever order runs arrive. Prices later
+    than all merged ones extend the history; an event that an earlier page names is
+    worked out again from all its prices, which are kept beside the history.
     """
-    table = _kept(spark, "price-history", out_root)
-    history, merged = table.read(), table.through()
+    root = out_root or scratch_dir(spark, "price-history")
+    table, log = KeptTable(spark, f"{root}/history"), KeptTable(spark, f"{root}/prices")
+    history, merged, seen = table.read(), table.through(), log.read()
     pages = tables.event_pages(spark, data_dir)
-    newest = tables.event_pages(spark, data_dir, spread=False).agg(F.max("fetched_at")).first()[0]
+    if seen is not None:
+        pages = pages.join(seen.select("page_id").distinct(), "page_id", "left_anti")
+    prices = stored(records.flatten_events(pages).select("event_id", "fetched_at", "page_id", "pos", "trans_min", "trans_max"),
+                    "new-prices")
+    newest = prices.agg(F.max("fetched_at")).first()[0]
     if history is None:
-        return table.replace(latest.price_history(records.flatten_events(pages)), newest)
-    if newest is None or merged is not None and newest <= merged:
-        return history
-    new = pages if merged is None else pages.where(F.col("fetched_at") > F.lit(merged))
-    return table.replace(latest.merge_price_history(history, records.flatten_events(new)), newest)
+        history = table.replace(latest.price_history(prices), newest)
+    elif newest is not None:
+        late = stored(prices.where(F.col("fetched_at") <= F.lit(merged)).select("event_id").distinct(), "late-events")
+        again = latest.price_history(seen.unionByName(prices).join(late, "event_id", "left_semi"))
+        extended = latest.merge_price_history(history.join(late, "event_id", "left_anti"), prices.join(late, "event_id", "left_anti"))
+        history = table.replace(extended.unionByName(again), max(newest, merged or newest))
+    # The log follows the history: a stop in between merges the same pages again, to the same result.
+    log.add(prices)
+    return history
 
 
 def attraction_upcoming_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,30 @@ def test_run_by_run_equals_all_at_once(spark, sf001, scratch, job, source):
     assert rows(got, want.columns) == rows(want, want.columns)
 
 
+def test_price_history_takes_runs_in_any_order(spark, sf001, scratch):
+    pages = tables.event_pages(spark, sf001)
+    runs = sorted(r[0] for r in pages.select("run_id").distinct().collect())
+    part = lambda i: (F.col("run_id").isin(runs[i::3])) | (F.col("page_id") % 7 == i)
+    for i in (1, 2, 0):
+        pages.where(part(i)).write.parquet(f"{scratch}/in-{i}/event_pages.parquet")
+        got = q.event_price_history(spark, f"{scratch}/in-{i}", out_root=f"{scratch}/kept")
+    want = q.event_price_history(spark, sf001)
+    assert rows(got, want.columns) == rows(want, want.columns)
+    assert want.where("version > 1").count() > 100
+
+
+def test_repeats_of_a_chained_row_get_their_own_blocks(spark, sf001, scratch):
+    avail = tables.availability(spark, sf001).where("eventId IS NOT NULL")
+    last = avail.groupBy("eventId").agg(F.max_by(F.struct("*"), F.struct("checked_at", "run_id", "status", "resaleStatus")).alias("r")) \
+        .select("r.*").select(avail.columns)
+    last.write.parquet(f"{scratch}/one/availability.parquet")
+    last.unionAll(last).unionAll(last).write.parquet(f"{scratch}/three/availability.parquet")
+    q.ledger_chain(spark, f"{scratch}/one", out_root=f"{scratch}/kept")
+    got = q.ledger_chain(spark, f"{scratch}/three", out_root=f"{scratch}/kept")
+    want = q.ledger_chain(spark, f"{scratch}/three")
+    assert rows(got, want.columns) == rows(want, want.columns)
+
+
 def test_a_write_that_was_not_listed_changes_nothing(spark, scratch):
     table = KeptTable(spark, scratch + "/t")
     assert table.read() is None and table.through() is None
