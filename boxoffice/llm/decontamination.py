@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..settings import enable_checkpoints, ship_package
 from .bitmaps import bits_set, collect_bits
-from .words import plain_words, shingle_hashes
+from .words import hash_all, plain_words, shingle_hashes, window_hashes
 
 
 def shingles(text: Column, length: int) -> Column:
@@ -29,6 +29,16 @@ def shingles(text: Column, length: int) -> Column:
     return of(text.cast("binary"))
 
 
+def shingle_length(text: Column, length: int) -> Column:
+    """How many words a shingle of ``text`` has: ``length``, or all words of a shorter text."""
+
+    @F.pandas_udf("int")
+    def of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: min(length, len(plain_words(t)))).astype("int32")
+
+    return of(text.cast("binary"))
+
+
 def sketched(items: DataFrame, threshold: float) -> DataFrame:
     """``items`` with ``sketch``: the smallest hashes, as many as their size class needs.
 
@@ -47,25 +57,28 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     """``id_col``, ``item_col`` and ``containment`` for every item that a document holds to ``threshold``.
 
     Words are compared in lower case without ASCII punctuation. An item of fewer
-    than ``length`` words is one shingle, which only a document of just these words
-    has. Items without words match nothing. Rows count one by one, so null or
+    than ``length`` words is one shingle of them all, and found wherever a document
+    has these words in a row. Items without words match nothing. Rows count one by one, so null or
     repeated ids appear as they are. Documents send on only hashes that pass a
     filter of all item shingles, whose size ``filter_bits`` fixes (8 MB).
     """
     spark = docs.sparkSession
     ship_package(spark)
     enable_checkpoints(spark)
-    known = items.select(F.col(item_col).alias("item"), shingles(F.col(item_text_col), length).alias("hashes")) \
+    known = items.select(F.col(item_col).alias("item"), shingles(F.col(item_text_col), length).alias("hashes"),
+                         shingle_length(F.col(item_text_col), length).alias("length")) \
         .withColumn("size", F.size("hashes")).where(F.col("size") > 0) \
         .withColumn("item_row", F.monotonically_increasing_id()).checkpoint()
     hashes = known.select(F.explode("hashes").alias("hash"))
+    lengths = sorted(r[0] for r in known.select("length").distinct().collect())
     filled = spark.sparkContext.broadcast(
         collect_bits(hashes.select(F.pmod("hash", F.lit(filter_bits)).alias("bit")), "bit", filter_bits))
 
     @F.pandas_udf("array<bigint>")
     def shared(texts: pd.Series) -> pd.Series:
         def one(text: bytes | None) -> np.ndarray:
-            found = shingle_hashes(plain_words(text), length)
+            words = hash_all(plain_words(text))
+            found = np.concatenate([np.empty(0, np.uint64), *(window_hashes(words, n) for n in lengths)])
             return np.unique(found[bits_set(filled.value, found % np.uint64(filter_bits))]).view(np.int64)
         return texts.map(one)
 

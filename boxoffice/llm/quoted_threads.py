@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote each other, and drop the quotes.
 
 Quoted lines start with one ``>`` per level. Lines of a level are put together, so
-that wrapping does not matter, and cut into sentences. A quoted sentence belongs to
-the latest earlier message that wrote the same sentence itself; the message that
-gave most of what a reply quotes at its outermost level is the one it answers.
+that wrapping does not matter, and form a passage. A quoted passage belongs to the
+latest earlier message that wrote the same passage itself. Where a reply quotes only
+part of a message, pairs of neighbouring sentences decide, and then single ones. The
+message that gave most of the outermost quotes is the one that a reply answers.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
-def quoted_sentences(messages: DataFrame) -> DataFrame:
-    """``place``, ``level``, ``mark`` and ``length`` of every sentence; level 0 is the message's own text.
+def quoted_passages(messages: DataFrame) -> DataFrame:
+    """``place``, ``level``, ``kind``, ``mark`` and ``length`` of every passage and its parts; level 0 is a message's own text.
 
-    ``messages`` has a unique ``place`` and a ``text``. Sentences are compared in
-    lower case with single spaces.
+    Kind 2 is a whole passage, 1 two neighbouring sentences, and 0 a single one.
+    ``messages`` has a unique ``place`` and a ``text``. Passages are compared in lower
+    case with single spaces.
     """
     lines = messages.select("place", F.posexplode(F.split("text", "\n")).alias("line", "raw")) \
         .where(~F.col("raw").rlike(_ATTRIBUTION)) \
@@ -38,10 +40,14 @@ def quoted_sentences(messages: DataFrame) -> DataFrame:
     turn = (F.col("level") != F.lag("level", 1, -1).over(own_lines)).cast("int")
     runs = lines.withColumn("turn", turn).withColumn("run", F.sum("turn").over(own_lines)) \
         .groupBy("place", "level", "run").agg(F.sort_array(F.collect_list(F.struct("line", "raw"))).alias("lines"))
-    text = F.lower(F.regexp_replace(F.array_join(F.transform("lines", lambda x: x["raw"]), " "), r"\s+", " "))
-    return runs.select("place", "level", F.explode(F.split(text, r"(?<=[.!?]) ")).alias("sentence")) \
-        .select("place", "level", F.xxhash64(F.trim("sentence")).alias("mark"), F.length(F.trim("sentence")).alias("length")) \
-        .where(F.col("length") > 0)
+    text = F.trim(F.lower(F.regexp_replace(F.array_join(F.transform("lines", lambda x: x["raw"]), " "), r"\s+", " ")))
+    sentences, others = F.col("sentences"), F.greatest(F.size("sentences") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(sentences, F.lit(1), others), F.slice(sentences, F.lit(2), others), lambda a, b: F.concat_ws(" ", a, b))
+    return runs.select("place", "level", text.alias("text")).where(F.length("text") > 0) \
+        .withColumn("sentences", F.split("text", r"(?<=[.!?]) ")) \
+        .select("place", "level", F.posexplode(F.array(sentences, pairs, F.array("text"))).alias("kind", "parts")) \
+        .select("place", "level", "kind", F.explode("parts").alias("part")) \
+        .select("place", "level", "kind", F.xxhash64("kind", "part").alias("mark"), F.length("part").alias("length"))
 
 
 def link_replies(messages: DataFrame, id_col: str, order_col: str, text_col: str = "text") -> DataFrame:
@@ -55,15 +61,16 @@ def link_replies(messages: DataFrame, id_col: str, order_col: str, text_col: str
     """
     placed = number_rows(messages.select(F.col(id_col).alias("id"), F.col(order_col).alias("sent"), F.col(text_col).alias("text")),
                          ["sent", "id", "text"], "place").checkpoint()
-    sentences = quoted_sentences(placed)
+    passages = quoted_passages(placed)
     own = F.when(F.col("level") == 0, F.col("place"))
-    # A message's quotes sort before its own sentences, so it never answers itself.
-    found = with_last_known(sentences.withColumn("own", own).withColumn("late", (F.col("level") == 0).cast("int")),
+    # A message's quotes sort before its own text, so it never answers itself.
+    found = with_last_known(passages.withColumn("own", own).withColumn("late", (F.col("level") == 0).cast("int")),
                             ["mark"], ["place", "late", "level"], "own", "writer")
+    given = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("length"))), F.lit(0)) for kind in (2, 1, 0)]
     votes = found.where((F.col("level") > 0) & F.col("writer").isNotNull()) \
-        .groupBy("place", "level", "writer").agg(F.sum("length").alias("length"))
+        .groupBy("place", "level", "writer").agg(F.array(*given).alias("given"))
     parents = votes.groupBy("place") \
-        .agg(F.max_by("writer", F.struct(-F.col("level"), F.col("length"), F.col("writer"))).alias("parent")).checkpoint()
+        .agg(F.max_by("writer", F.struct(-F.col("level"), F.col("given"), F.col("writer"))).alias("parent")).checkpoint()
     groups = forest_roots(parents, "place", "parent")
     threads = placed.join(parents, "place", "left").join(groups, F.col("place") == F.col("node"), "left") \
         .select("place", "id", "text", "parent", F.coalesce("root", "place").alias("thread"))

@@ -5,10 +5,10 @@ from boxoffice.llm.decontamination import contained_items
 from .corpus import ODD_TEXTS, documents, sentence
 
 
-def shingles(text):
+def shingles(text, length=5):
     plain = "".join(" " if c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c.lower() if c.isascii() else c for c in text or "")
     words = plain.encode().split()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
 
 
 def test_matches_comparing_every_document_with_every_item(spark):
@@ -16,6 +16,7 @@ def test_matches_comparing_every_document_with_every_item(spark):
     items = [sentence(r, n) for n in (1, 4, 5, 6, 9, 15, 16, 31, 32, 60, 200)] + [None, "", "..."]
     items.append(items[6])
     texts = ODD_TEXTS + [sentence(r, 2000), items[0], items[1].upper() + "!"]
+    texts += [f"{sentence(r, 30)}, {item.upper()}! {sentence(r, 300)}" for item in items[:2]]
     for item in items[2:11]:
         words = item.split()
         for changes in (0, 1, 2, 4):
@@ -29,7 +30,7 @@ def test_matches_comparing_every_document_with_every_item(spark):
     want = {}
     for d, text in enumerate(texts):
         for i, item in enumerate(items):
-            if (s := shingles(item)) and (share := len(s & shingles(text)) / len(s)) >= .8:
+            if (s := shingles(item)) and (share := len(s & shingles(text, len(min(s)))) / len(s)) >= .8:
                 want[d, i] = share
     assert got == want and len({i for _, i in got}) == 12
 

@@ -1,3 +1,7 @@
+import random
+
+from pyspark.sql import functions as F
+
 from boxoffice.llm.quoted_threads import link_replies
 
 # Made-up mail for the test.
@@ -42,3 +46,21 @@ def test_replies_find_the_message_they_quote(spark):
 def test_repeated_rows_and_no_rows(spark):
     assert threads(spark, []) == []
     assert [x[:4] for x in threads(spark, [(1, "Hello there."), (1, "Hello there."), (None, "Lost.")])].count((1, 1, None, 0)) == 2
+
+
+def test_exact_quotes_find_their_message_among_interleaved_conversations(spark):
+    """Made-up mail from few sentences, so that most messages share some of them."""
+    r = random.Random(4)
+    common = ["Thanks.", "Please send me the full report before the end of this week.", "Yes.", "No.", "See you there!", "Why not today?"]
+    mail, want = [], {}
+    for i in range(400):
+        own = " ".join(r.choices(common, k=r.randrange(1, 5))) + r.choice(["", f" It is {r.randrange(40)}."])
+        parent = r.choice(mail[-30:])[2] if mail and r.random() < 0.8 else None
+        want[i] = max((j for j, _, text in mail if text == parent), default=None)
+        mail.append((i, own + ("" if parent is None else "\n> " + parent.replace(". ", ".\n> ").upper()), own))
+    rows = spark.createDataFrame([(i, text) for i, text, _ in mail], "id bigint, text string").withColumn("sent", F.col("id"))
+    assert {x.id: x.parent_id for x in link_replies(rows, "id", "sent").collect()} == want
+    part = [(0, "Yes. The door is blue. We paint on Monday."), (1, "The door is blue. It is late."), (2, "We paint on Monday."),
+            (3, "> The door is blue. We paint on Monday.\nGood.")]
+    rows = spark.createDataFrame(part, "id bigint, text string").withColumn("sent", F.col("id"))
+    assert {x.id: x.parent_id for x in link_replies(rows, "id", "sent").collect()}[3] == 0
