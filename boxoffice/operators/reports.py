@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .phrases import find_phrases
 from .latest import ATTRACTIONS_CURRENT_SQL, EVENTS_CURRENT_SQL
 from .availability import LATEST_AVAILABILITY_SQL
 from .ordering import with_last_known
@@ -53,6 +54,41 @@ def price_when_checked(availability: DataFrame, flat_events: DataFrame) -> DataF
     return found.where(F.col("_check") == 1).select(*availability.columns, "_known.*")
 
 
+def plain_name(name: Column) -> Column:
+    """A name in lower case, with single spaces and none around it."""
+    return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
+
+
+def attraction_mentions(current_events: DataFrame, current_attractions: DataFrame) -> DataFrame:
+    """Attraction names that event names hold as whole words: ``event_id, mention, attractions, linked``.
+
+    ``attractions`` counts those that bear the name, and ``linked`` tells whether the
+    event's own list has one of them. Letter case and extra white space do not matter.
+    """
+    events = current_events.select("event_id", plain_name(F.col("event_name")).alias("text"), "event_attraction_ids")
+    names = current_attractions.select("attraction_id", plain_name(F.col("attraction_name")).alias("phrase")) \
+        .where(F.col("phrase").rlike(r"[\p{L}\p{N}]"))
+    listed = F.coalesce(F.array_contains("event_attraction_ids", F.col("attraction_id")), F.lit(False))
+    return events.join(find_phrases(events, names, whole=True), "text").join(names, "phrase") \
+        .groupBy("event_id", F.col("phrase").alias("mention")) \
+        .agg(F.count_distinct("attraction_id").alias("attractions"), F.bool_or(listed).alias("linked"))
+
+
+def search_alerts(event_pages: DataFrame, flat_events: DataFrame) -> DataFrame:
+    """Per saved search keyword and event that it matches, the first matching record: ``keyword, event_id, first_seen, event_name``.
+
+    A keyword counts for all runs, whatever its letter case and outer white space; a
+    blank one matches every record, as it does in a search.
+    """
+    keywords = event_pages.select(F.lower(F.regexp_replace("keyword", r"(?U)^\s+|\s+$", "")).alias("phrase"))
+    first = flat_events.where("event_id is not null").groupBy("event_id", "event_name") \
+        .agg(F.min(F.struct("fetched_at", "page_id", "pos")).alias("at")) \
+        .withColumn("text", F.lower(F.coalesce("event_name", F.lit(""))))
+    return first.join(find_phrases(first, keywords), "text").groupBy(F.col("phrase").alias("keyword"), "event_id") \
+        .agg(F.min_by(F.struct(F.col("at.fetched_at").alias("first_seen"), "event_name"), "at").alias("first")) \
+        .select("keyword", "event_id", "first.first_seen", "first.event_name")
+
+
 # Reference SQL (DuckDB).
 ATTRACTION_REPORT_SQL = f"""
 WITH shows AS (SELECT DISTINCT event_id, event_date, trans_min, trans_max, unnest(event_attraction_ids) AS attraction_id

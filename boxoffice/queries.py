@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .functions.fingerprint import fingerprint
 from .operators import approx, availability as av, counters, events as ev, filters, graph, joins
-from .operators import latest, ledger, legacy, records, reports, runs
+from .operators import latest, ledger, legacy, proofs, records, reports, runs
 from .operators.ordering import add_ordinal
 from .plans import exchanges, parse, warehouse
 from .schemas import COUNTER_READINGS, EVENT_CONTENT_COLUMNS
@@ -24,6 +24,7 @@ from .sinks.store import FileStore
 from .sources import tables
 from .streaming import availability as stream_availability
 from .streaming import counters as stream_counters
+from .streaming import deadlines
 from .streaming import pages as stream_pages
 from .streaming.runner import table_source
 
@@ -286,6 +287,19 @@ def case_collision_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Event reports -----------------------------------------------------------------------------------
 
 
+def attraction_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attractions that current events mention by name, and whether the event lists them."""
+    return reports.attraction_mentions(current_events(spark, data_dir), current_attractions(spark, data_dir))
+
+
+def saved_search_alerts_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Add an alert for every saved search and event that match for the first time; returns all alerts so far."""
+    table = _kept(spark, "search-alerts", out_root)
+    alerts = reports.search_alerts(tables.event_pages(spark, data_dir, spread=False), flat_events(spark, data_dir))
+    raised = table.read()
+    return table.add(alerts if raised is None else alerts.join(raised, ["keyword", "event_id"], "left_anti"))
+
+
 def attraction_price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per attraction, its cheapest and dearest event."""
     return ev.attraction_price_extremes(current_events(spark, data_dir), current_attractions(spark, data_dir))
@@ -397,6 +411,14 @@ def ledger_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_head(ledger.ledger_chain(tables.availability(spark, data_dir)))
 
 
+def ledger_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every block of the availability chains with a short proof that it belongs to its event's chain."""
+    chain = ledger.ledger_chain(tables.availability(spark, data_dir))
+    nodes = stored(chain.select("eventId", (F.col("index") - 1).alias("place"), F.col("block_hash").alias("hash")), "blocks")
+    return proofs.hash_trees(nodes, "eventId") \
+        .select("eventId", (F.col("place") + 1).alias("index"), F.col("hash").alias("block_hash"), "root", "proof")
+
+
 def ledger_verify(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
     """First broken block per event of a stored chain; by default the chain as computed now."""
     avail = tables.availability(spark, data_dir)
@@ -549,6 +571,11 @@ def fetch_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchanges.resume_plan(tables.api_exchanges(spark, data_dir))
 
 
+def fetch_send_schedule(spark: SparkSession, data_dir: str, per_second: int = 2) -> DataFrame:
+    """The earliest time to send each owed search request within the service's rate limit."""
+    return exchanges.send_schedule(tables.api_exchanges(spark, data_dir), per_second)
+
+
 def availability_lookup_roundtrip(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Store what the lookups brought back, each record checked against the availability table."""
     return exchanges.lookup_job(FileStore(spark, out_root or scratch_dir(spark, "looked-up")),
@@ -628,3 +655,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str, source: str | None =
                                          tables.availability(spark, data_dir), f"{root}/joined",
                                          f"{root}/checkpoint", max_files_per_trigger)
     return stream_pages.read_refreshed(spark, f"{root}/joined")
+
+
+def streaming_lookup_deadlines(spark: SparkSession, data_dir: str, pages: str | None = None, availability: str | None = None,
+                               out_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every searched event with the availability answer it got within twelve hours, from streams of pages and answers."""
+    root = _stream_root(spark, "lookup-deadlines", out_root)
+    deadlines.run_lookup_deadlines(spark, pages or table_source(data_dir, "event_pages"),
+                                   availability or table_source(data_dir, "availability"), f"{root}/out", f"{root}/checkpoint",
+                                   max_files_per_trigger)
+    return deadlines.answered_in_time(spark, f"{root}/out")
