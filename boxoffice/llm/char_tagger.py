@@ -16,9 +16,11 @@ _CLASSES = 98
 _CLASS_OF = np.array([c - 31 if 32 <= c <= 126 else 96 if chr(c).isspace() else 97 for c in range(0x3002)], np.uint8)
 
 
-def char_classes(text: str) -> np.ndarray:
+def char_classes(text: str, step: int = 1 << 20) -> np.ndarray:
     """Class number of every character: ASCII characters apart, all letters beyond together."""
-    return _CLASS_OF[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 0x3001)]
+    # Long texts are converted in parts, as four bytes a character add up.
+    parts = (text[k:k + step].encode("utf-32-le", "surrogatepass") for k in range(0, len(text), step))
+    return np.concatenate([np.empty(0, np.uint8), *(_CLASS_OF[np.minimum(np.frombuffer(p, np.uint32), 0x3001)] for p in parts)])
 
 
 def windows(values: np.ndarray, width: int = WINDOW, margin: int = WINDOW // 4) -> np.ndarray:
@@ -139,16 +141,19 @@ class CharTagger:
         gates = lambda w: np.ascontiguousarray((w * np.repeat(np.float32([.5, 1]), [3 * self.hidden, self.hidden]))
                                                .reshape(-1, 4, self.hidden).swapaxes(0, 1))
         inputs, weights = gates(self.p["embed"] @ self.p[f"{way}_x"] + self.p[f"{way}_b"]), gates(self.p[f"{way}_h"])
-        h = c = np.zeros((codes.shape[1], self.hidden), np.float32)
-        states, z = np.empty((*codes.shape, self.hidden), np.float32), np.empty((4, *h.shape), np.float32)
-        for t, now in enumerate(codes):
+        h, c = np.zeros((2, codes.shape[1], self.hidden), np.float32)
+        states, squashed = np.empty((*codes.shape, self.hidden), np.float32), np.empty_like(h)
+        # Every step works in the same few arrays: new ones would cost more than the arithmetic.
+        z, entering = np.empty((2, 4, *h.shape), np.float32)
+        for t, now in enumerate(codes.astype(np.intp)):
             np.matmul(h, weights, out=z)
-            z += inputs.take(now, 1)
+            z += inputs.take(now, 1, out=entering, mode="clip")
             np.tanh(z, out=z)
             z[:3] += 1
             z[:3] *= np.float32(.5)
-            c = z[1] * c + z[0] * z[3]
-            h = np.multiply(z[2], np.tanh(c), out=states[t])
+            c *= z[1]
+            c += np.multiply(z[0], z[3], out=z[0])
+            h = np.multiply(z[2], np.tanh(c, out=squashed), out=states[t])
         return states
 
     def decode(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

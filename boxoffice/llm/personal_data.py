@@ -176,19 +176,27 @@ def tagged_spans(texts: list[str], tagger: CharTagger, sure: float = 0.9) -> lis
 
     def settle() -> None:
         codes = np.concatenate([rows for _, rows in waiting])
-        tags, chance = map(np.concatenate, zip(*(tagger.decode(codes[k:k + 512]) for k in range(0, len(codes), 512))))
+        # Few windows hold a span, and only those are kept, so long texts take little more than their characters.
+        tagged = []
+        for k in range(0, len(codes), 512):
+            tags, chance = tagger.decode(codes[k:k + 512])
+            hits = np.flatnonzero(tags.any(1))
+            tagged.append((hits + k, tags[hits].astype(np.int8), chance[hits]))
+        hits, tags, chance = map(np.concatenate, zip(*tagged))
         first = 0
         for i, rows in waiting:
-            own, sures = tags[first:first + len(rows)], chance[first:first + len(rows)]
-            first += len(rows)
-            hits = np.flatnonzero(own.any(1))
-            if not len(hits):
-                continue
-            spans = [(k * step + a - _MARGIN, k * step + b - _MARGIN, p, kind) for k in hits.tolist()
-                     for a, b, p, kind in _runs(own[k], sures[k]) if a > 0 and b < _WIDTH]
-            # What no window sees whole is joined from the middle parts of neighbours.
-            joined = _runs(own[:, _MARGIN:-_MARGIN].ravel(), sures[:, _MARGIN:-_MARGIN].ravel())
-            spans += [s for s in joined if s[0] // step != (s[1] - 1) // step]
+            own = slice(*np.searchsorted(hits, [first, first + len(rows)]))
+            places, first = hits[own] - first, first + len(rows)
+            spans = []
+            for at in np.split(np.arange(own.start, own.stop), np.flatnonzero(np.diff(places) > 1) + 1):
+                if not len(at):
+                    continue
+                start = int(places[at[0] - own.start]) * step
+                spans += [(start + k * step + a - _MARGIN, start + k * step + b - _MARGIN, p, kind) for k, row in enumerate(at)
+                          for a, b, p, kind in _runs(tags[row], chance[row]) if a > 0 and b < _WIDTH]
+                # What no window sees whole is joined from the middle parts of neighbours.
+                joined = _runs(tags[at, _MARGIN:-_MARGIN].ravel(), chance[at, _MARGIN:-_MARGIN].ravel())
+                spans += [(start + a, start + b, p, kind) for a, b, p, kind in joined if a // step != (b - 1) // step]
             found[i] = [(kind, a, b) for a, b, _, kind in _best_set([s for s in spans if s[2] >= sure])]
         waiting.clear()
 
