@@ -25,6 +25,23 @@ def latest_availability(availability: DataFrame) -> DataFrame:
     return latest_per_key(availability.select(*AVAILABILITY_COLUMNS), ["eventId"], availability_recency())
 
 
+def copy_differences(stored: DataFrame, returned: DataFrame) -> DataFrame:
+    """Events of a run whose availability records differ between two copies: ``run_id, eventId, stored, returned``.
+
+    Each list holds that copy's distinct records as ``status|resaleStatus``, in order.
+    NULL equals NULL, and repeated records count once.
+    """
+    record = ["run_id", "eventId", "status", "resaleStatus"]
+    both = stored.select(*record, F.lit(True).alias("here"), F.lit(False).alias("there")) \
+        .union(returned.select(*record, F.lit(False), F.lit(True)))
+    text = F.concat(F.coalesce("status", F.lit("")), F.lit("|"), F.coalesce("resaleStatus", F.lit("")))
+    listed = lambda side: F.array_sort(F.collect_set(F.when(F.col(side), text)))
+    return both.groupBy(record).agg(F.bool_or("here").alias("here"), F.bool_or("there").alias("there")) \
+        .groupBy("run_id", "eventId").agg(listed("here").alias("stored"), listed("there").alias("returned"),
+                                          F.bool_or(F.col("here") != F.col("there")).alias("differs")) \
+        .where("differs").drop("differs")
+
+
 def availability_transitions(availability: DataFrame) -> DataFrame:
     """One row for each event's first record and for every change of its two states.
 

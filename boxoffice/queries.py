@@ -582,6 +582,12 @@ def availability_lookup_roundtrip(spark: SparkSession, data_dir: str, out_root:
                                 tables.api_exchanges(spark, data_dir), tables.availability(spark, data_dir))
 
 
+def availability_copy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of a run for which the stored availability and what the lookups returned disagree."""
+    returned = availability_lookup_roundtrip(spark, data_dir).where("eventId is not null")
+    return av.copy_differences(tables.availability(spark, data_dir), returned)
+
+
 def events_csv_legacy(spark: SparkSession, data_dir: str, run_id: str | None = None,
                       out_root: str | None = None) -> DataFrame:
     """One run's events in the legacy CSV values, written as one CSV file under ``out_root``."""
