@@ -10,8 +10,10 @@ import json
 import os
 import urllib.error
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxoffice.plans import fetch as jobs
 from boxoffice.sources.api import NO_RESPONSE, ApiClient, fetch
@@ -163,3 +165,18 @@ def test_batches_cover_every_runs_distinct_ids_once(spark, which, request):
     assert (batches.n_ids <= 200).all() and (batches.n_ids == batches.ids.str.count(",") + 1).all()
     for _, g in batches.groupby("run_id"):
         assert sorted(g.batch_no) == list(range(len(g)))
+
+
+def test_answers_are_handed_on_before_they_pile_up(spark, monkeypatch):
+    monkeypatch.delenv("BOXOFFICE_API_KEY", raising=False)
+
+    class Batch:
+        """One batch of requests; keeps the function that would send them in a task."""
+        sparkSession, schema = spark, T.StructType([T.StructField("request", T.StringType())])
+
+        def mapInPandas(self, send, schema):
+            return [len(part) for part in send(iter([pd.DataFrame({"request": ["p"] * 100})]))]
+
+    # Made-up answers of a million characters each.
+    held = fetch(Batch(), ApiClient("http://api.test", transport=lambda *_: (200, "x" * 1_000_000), retries=0))
+    assert sum(held) == 100 and max(held) <= 4
