@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..settings import stored
 from .phrases import find_phrases
 from .latest import ATTRACTIONS_CURRENT_SQL, EVENTS_CURRENT_SQL
 from .availability import LATEST_AVAILABILITY_SQL
@@ -65,13 +66,17 @@ def attraction_mentions(current_events: DataFrame, current_attractions: DataFram
     ``attractions`` counts those that bear the name, and ``linked`` tells whether the
     event's own list has one of them. Letter case and extra white space do not matter.
     """
-    events = current_events.select("event_id", plain_name(F.col("event_name")).alias("text"), "event_attraction_ids")
-    names = current_attractions.select("attraction_id", plain_name(F.col("attraction_name")).alias("phrase")) \
-        .where(F.col("phrase").rlike(r"[\p{L}\p{N}]"))
-    listed = F.coalesce(F.array_contains("event_attraction_ids", F.col("attraction_id")), F.lit(False))
-    return events.join(find_phrases(events, names, whole=True), "text").join(names, "phrase") \
-        .groupBy("event_id", F.col("phrase").alias("mention")) \
-        .agg(F.count_distinct("attraction_id").alias("attractions"), F.bool_or(listed).alias("linked"))
+    events = stored(current_events.select("event_id", plain_name(F.col("event_name")).alias("text"), "event_attraction_ids"), "event-names")
+    names = stored(current_attractions.select("attraction_id", plain_name(F.col("attraction_name")).alias("phrase"))
+                   .where(F.col("phrase").rlike(r"[\p{L}\p{N}]")), "attraction-names")
+    # Many attractions may bear one name, so events meet names, not every bearer of them.
+    said = events.join(find_phrases(events, names, whole=True), "text").select("event_id", "phrase", F.lit(False).alias("listed"))
+    listed = events.select("event_id", F.explode("event_attraction_ids").alias("attraction_id")).join(names, "attraction_id") \
+        .select("event_id", "phrase", F.lit(True).alias("listed"))
+    mentions = said.union(listed).groupBy("event_id", "phrase") \
+        .agg(F.bool_or("listed").alias("linked"), F.bool_or(~F.col("listed")).alias("said")).where("said")
+    bearers = names.groupBy("phrase").agg(F.count_distinct("attraction_id").alias("attractions"))
+    return mentions.join(bearers, "phrase").select("event_id", F.col("phrase").alias("mention"), "attractions", "linked")
 
 
 def search_alerts(event_pages: DataFrame, flat_events: DataFrame) -> DataFrame:

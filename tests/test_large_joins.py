@@ -1,10 +1,12 @@
 """Joins stay fit for tables that outgrow what their files or names suggest."""
 
 import json
+from threading import Timer
 
 from pyspark.sql import functions as F
 
 from boxoffice import queries as q
+from boxoffice.operators import reports
 
 
 def test_records_of_compressed_pages_are_not_broadcast(spark, tmp_path, capsys):
@@ -26,3 +28,20 @@ def test_records_of_compressed_pages_are_not_broadcast(spark, tmp_path, capsys):
             assert "Broadcast" not in capsys.readouterr().out
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_mentions_of_a_name_that_many_attractions_bear(spark):
+    n = 60_000
+    events = spark.range(n).select(F.concat(F.lit("e"), "id").alias("event_id"), F.lit("The Made-up Band live").alias("event_name"),
+                                   F.array(F.concat(F.lit("a"), F.col("id") * 2)).alias("event_attraction_ids"))
+    attractions = spark.range(n).select(F.concat(F.lit("a"), "id").alias("attraction_id"), F.lit("the made-up  band").alias("attraction_name"))
+    # Every event beside every bearer of the name would be billions of rows.
+    spark.addTag("mentions")
+    limit = Timer(90, spark.interruptTag, ["mentions"])
+    limit.start()
+    try:
+        got = reports.attraction_mentions(events, attractions).groupBy("mention", "attractions", "linked").count().collect()
+    finally:
+        limit.cancel()
+        spark.removeTag("mentions")
+    assert sorted(map(tuple, got)) == [("the made-up band", n, False, n // 2), ("the made-up band", n, True, n // 2)]
