@@ -1,8 +1,12 @@
+import json
+from threading import Timer
+
 import pytest
 from pyspark.sql import functions as F
 
 from boxoffice import queries as q
 from boxoffice.operators.records import FLAT_EVENTS_SQL
+from boxoffice.schemas import EVENT_PAGES
 from boxoffice.sources import tables
 from boxoffice.streaming.deadlines import LOOKUP_DEADLINES_SQL, overdue_events
 
@@ -34,3 +38,20 @@ def test_answers_do_not_depend_on_which_stream_runs_ahead(spark, odd_dir, scratc
     end = min(pages.agg(F.max("fetched_at")).first()[0], availability.agg(F.max("checked_at")).first()[0])
     due = got.where("checked_at is null").where(F.col("first_seen") + F.expr("INTERVAL 12 HOURS 2 MINUTES") < F.lit(end))
     assert {(r.run_id, r.event_id) for r in due.collect()} <= late
+
+
+def test_hundreds_of_thousands_of_answers_take_seconds(spark, scratch):
+    at = F.timestamp_seconds(F.lit(1_767_600_000))
+    body = json.dumps({"_embedded": {"events": [{"id": f"E{i}", "name": f"Made-up night {i}"} for i in range(200)]}})
+    spark.range(1).select("id", F.lit("r1"), at, F.lit("US"), F.lit("x"), F.lit(0), F.lit(200), F.lit(body)) \
+        .toDF(*EVENT_PAGES.names).write.parquet(f"{scratch}/pages")
+    spark.range(500_000).select(F.concat(F.lit("E"), F.col("id") + 1).alias("eventId"), F.lit("TICKETS_AVAILABLE").alias("status"),
+                                F.lit("none").alias("resaleStatus"), F.lit("r1").alias("run_id"), at.alias("checked_at")) \
+        .write.parquet(f"{scratch}/availability")
+    limit = Timer(60, lambda: [query.stop() for query in spark.streams.active])
+    limit.start()
+    try:
+        got = q.streaming_lookup_deadlines(spark, scratch, f"{scratch}/pages", f"{scratch}/availability", f"{scratch}/out")
+    finally:
+        limit.cancel()
+    assert got.count() == 200 and [r.event_id for r in got.where("status is null").collect()] == ["E0"]
