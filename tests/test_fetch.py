@@ -180,3 +180,11 @@ def test_answers_are_handed_on_before_they_pile_up(spark, monkeypatch):
     # Made-up answers of a million characters each.
     held = fetch(Batch(), ApiClient("http://api.test", transport=lambda *_: (200, "x" * 1_000_000), retries=0))
     assert sum(held) == 100 and max(held) <= 4
+
+
+def test_equal_requests_with_their_own_ids_are_sent_by_many_tasks(spark):
+    made = spark.range(400).select(F.lit("feed?page=0").alias("request"), "id")
+    client = ApiClient("http://feed.test/", transport=lambda method, url, headers, timeout: (200, headers["X-Request-Id"]))
+    got = fetch(made, client, tag_col="id", parallel=8).select("id", "body", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r.body) for r in got) == list(range(400)) and all(int(r.body) == r.id for r in got)
+    assert len({r.task for r in got}) == 8
