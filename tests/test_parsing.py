@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.functions import nested
 from boxoffice.functions.fingerprint import canonical_json
+from boxoffice.operators.records import event_records
 
 
 def test_only_one_whole_json_document_is_a_body(spark):
@@ -30,3 +31,11 @@ def test_prices_are_written_out(spark, price, text):
     name = "a b]"
     df = spark.createDataFrame([(price, name)], "price double, name string")
     assert df.select(canonical_json(df, ["price", "name"])).first()[0] == '{"name":"' + name + '","price":' + text + "}"
+
+
+def test_page_records_parse_each_body_once(spark):
+    bodies = ['{"_embedded":{"events":[{"id":"a"},{"id":"b"}]}}', '{"_embedded":{"events":[{"id":"c"}]}} junk', '{"_embedded":{}}', None]
+    pages = spark.createDataFrame([(i, "r", None, b) for i, b in enumerate(bodies)], "page_id int, run_id string, fetched_at timestamp, body string")
+    found = event_records(pages).select("page_id", nested.get(F.col("rec"), "$.id").alias("id"))
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [(0, "a"), (0, "b")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
