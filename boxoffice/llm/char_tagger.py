@@ -6,8 +6,6 @@ It learns from windows of ``WINDOW`` characters and tags windows of any width. T
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 
 WINDOW = 48
@@ -135,41 +133,66 @@ class CharTagger:
             self.p[k] -= rate * (m / (1 - 0.9 ** self.steps)) / (np.sqrt(v / (1 - 0.99 ** self.steps)) + 1e-7)
         return float((total - score).mean())
 
-    def _states(self, codes: np.ndarray, way: str) -> np.ndarray:
-        """What ``_lstm`` gives for ``codes`` (time, row), without what only learning needs."""
-        # One block a gate keeps every step on whole arrays; a sigmoid is a tanh of half its input.
-        gates = lambda w: np.ascontiguousarray((w * np.repeat(np.float32([.5, 1]), [3 * self.hidden, self.hidden]))
-                                               .reshape(-1, 4, self.hidden).swapaxes(0, 1))
-        inputs, weights = gates(self.p["embed"] @ self.p[f"{way}_x"] + self.p[f"{way}_b"]), gates(self.p[f"{way}_h"])
-        h, c = np.zeros((2, codes.shape[1], self.hidden), np.float32)
-        states, squashed = np.empty((*codes.shape, self.hidden), np.float32), np.empty_like(h)
-        # Every step works in the same few arrays: new ones would cost more than the arithmetic.
-        z, entering = np.empty((2, 4, *h.shape), np.float32)
-        for t, now in enumerate(codes.astype(np.intp)):
-            np.matmul(h, weights, out=z)
-            z += inputs.take(now, 1, out=entering, mode="clip")
+    def _scores(self, codes: np.ndarray) -> np.ndarray:
+        """What ``_emissions`` gives for ``codes`` (row, time), as (time, tag, row), without what only learning needs."""
+        n, size, ways, half = self.hidden, self.p["embed"].shape[1], ("ahead", "back"), np.float32(.5)
+        # A sigmoid is a tanh of half its input, raised by one and halved. States stay doubled instead, and weights on them are halved.
+        halved = np.repeat(np.float32([.5, 1]), [3 * n, n])
+        weights = np.stack([np.concatenate([self.p[f"{w}_h"] * half, self.p[f"{w}_x"], self.p[f"{w}_b"][None]]) * halved
+                            for w in ways]).swapaxes(1, 2)
+        out, letters = (self.p["out"] * half).reshape(2, n, -1).swapaxes(1, 2).copy(), self.p["embed"].T.copy()
+        times = codes.T.astype(np.intp)
+        # A column per window and both directions at once. Every step works in the same few arrays: new ones would cost more
+        # than the arithmetic. One product takes states, characters and bias together.
+        entering = np.ones((2, n + size + 1, len(codes)), np.float32)
+        h, ahead, back = entering[:, :n], entering[0, n:-1], entering[1, n:-1]
+        h[:] = 0
+        z, (c, squashed) = np.empty((2, 4 * n, len(codes)), np.float32), np.zeros((2, 2, n, len(codes)), np.float32)
+        gates, (i, f, o, new) = z[:, :3 * n], (z[:, k:k + n] for k in range(0, 4 * n, n))
+        e = np.empty((len(times), 2, self.tags, len(codes)), np.float32)
+        for now, last, scores in zip(times, times[::-1], e):
+            letters.take(now, 1, out=ahead, mode="clip")
+            letters.take(last, 1, out=back, mode="clip")
+            np.matmul(weights, entering, out=z)
             np.tanh(z, out=z)
-            z[:3] += 1
-            z[:3] *= np.float32(.5)
-            c *= z[1]
-            c += np.multiply(z[0], z[3], out=z[0])
-            h = np.multiply(z[2], np.tanh(c, out=squashed), out=states[t])
-        return states
+            gates += 1
+            c *= f
+            i *= new
+            c += i
+            c *= half
+            np.multiply(o, np.tanh(c, out=squashed), out=h)
+            np.matmul(out, h, out=scores)
+        return e[:, 0] + e[::-1, 1] + self.p["bias"][:, None]
+
+    def _may_leave(self, e: np.ndarray) -> np.ndarray:
+        """Whether a path through ``e`` (time, tag, row) can beat staying outside: False only where none does."""
+        move = self.p["move"] - self.p["move"][0, 0]
+        enter, leave, within = move[0, 1:].max(), move[1:, 0].max(), move[1:, 1:].max()
+        # The most that a stretch of other tags can gain is a difference of two sums; at the ends of a window a move is saved.
+        gains = e[:, 1:].max(1) - e[:, 0] + within
+        ends = np.cumsum(gains, 0, float)
+        starts = gains - ends
+        starts[1:] += enter
+        ends[:-1] += leave
+        return (np.maximum.accumulate(starts, 0) + ends).max(0) - within > -.01
 
     def decode(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per window the best tags, and the probability of each of them; 1 where the whole window is outside."""
-        ahead, back = self._states(codes.T, "ahead"), self._states(codes.T[::-1], "back")[::-1]
-        e = ahead @ self.p["out"][:self.hidden] + back @ self.p["out"][self.hidden:] + self.p["bias"]
         tags, sure = np.zeros(codes.shape, np.int64), np.ones(codes.shape, np.float32)
-        # Each tag other than 0 touches two moves. Where it costs more than they can gain, no path beats staying outside.
-        gain = 2 * max(0.0, float(self.p["move"].max() - self.p["move"][0, 0]))
-        other = reduce(np.maximum, (e[:, :, k] for k in range(1, self.tags)))
-        rows = np.flatnonzero((e[:, :, 0] - other).min(0) <= gain)
+        rows, scores = [], []
+        # The arrays of so many windows stay in the processor's cache.
+        for k in range(0, max(1, len(codes)), 320):
+            e = self._scores(codes[k:k + 320])
+            rows.append(np.flatnonzero(self._may_leave(e)))
+            scores.append(e[:, :, rows[-1]].swapaxes(1, 2))
+            rows[-1] += k
+        rows, e = np.concatenate(rows), np.concatenate(scores, 1)
         if len(rows):
-            tags[rows] = self._best_path(e[:, rows])
-            rows = rows[tags[rows].any(1)]
+            tags[rows] = self._best_path(e)
+            left = tags[rows].any(1)
+            rows, e = rows[left], e[:, left]
         if len(rows):
-            ahead, back, total = self._marginals(e[:, rows])
+            ahead, back, total = self._marginals(e)
             chance = np.exp(ahead + back - total[:, None])
             sure[rows] = np.take_along_axis(chance, tags[rows].T[:, :, None], 2)[:, :, 0].T
         return tags, sure

@@ -26,10 +26,11 @@ KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-# A match never starts inside a run of digits, so looking back saves trying every digit of long runs.
+# A match never starts inside a run of digits, so looking back saves trying every digit of long runs. The look back
+# follows the first digit, so that other characters are passed over without it.
 _NUMBERS = {
-    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
-    "card": re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+"),
+    "ip": re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}"),
+    "card": re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 # How many characters the tagger reads at once, and how many of them at either end only as context.
@@ -129,10 +130,11 @@ def learn_tagger(docs: DataFrame, text_col: str = "text", sample_rows: int = 200
                 rows += [(place, i, *x) for i, x in enumerate(zip(prose.tolist(), map(bytes, codes), map(bytes, tags)))]
             yield pd.DataFrame(rows, columns=["place", "n", "prose", "codes", "tags"])
 
-    drawn = texts.where(F.pmod("place", F.lit(1 << 30)) < int(share * (1 << 30))).select("text", "place")
+    drawn = texts.where(F.pmod("place", F.lit(1 << 30)) < int(share * (1 << 30))).select("text", "place").persist()
     cuts = drawn.mapInPandas(cut, "place bigint, n int, prose boolean, codes binary, tags binary") \
         .orderBy(F.xxhash64("place", "n"), "codes")
     rows = cuts.where("not prose").limit(max_windows).collect() + cuts.where("prose").limit(max_windows // 2).collect()
+    drawn.unpersist()
     if not rows:
         return None
     codes, tags = (np.stack([np.frombuffer(r[name], np.uint8) for r in rows]).astype(np.int64) for name in ("codes", "tags"))
@@ -178,8 +180,8 @@ def tagged_spans(texts: list[str], tagger: CharTagger, sure: float = 0.9) -> lis
         codes = np.concatenate([rows for _, rows in waiting])
         # Few windows hold a span, and only those are kept, so long texts take little more than their characters.
         tagged = []
-        for k in range(0, len(codes), 512):
-            tags, chance = tagger.decode(codes[k:k + 512])
+        for k in range(0, len(codes), 1280):
+            tags, chance = tagger.decode(codes[k:k + 1280])
             hits = np.flatnonzero(tags.any(1))
             tagged.append((hits + k, tags[hits].astype(np.int8), chance[hits]))
         hits, tags, chance = map(np.concatenate, zip(*tagged))
@@ -202,7 +204,7 @@ def tagged_spans(texts: list[str], tagger: CharTagger, sure: float = 0.9) -> lis
 
     for i, text in enumerate(texts):
         waiting.append((i, windows(char_classes(text), _WIDTH, _MARGIN)))
-        if sum(len(w) for _, w in waiting) >= 512:
+        if sum(len(w) for _, w in waiting) >= 1280:
             settle()
     if waiting:
         settle()

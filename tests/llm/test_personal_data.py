@@ -103,6 +103,27 @@ def test_gradients_match_small_changes():
         assert np.clip(real, -1, 1) == np.float32(moment[at] * 10) or abs(np.clip(real, -1, 1) - moment[at] * 10) < 2e-2
 
 
+def test_decoding_searches_only_windows_where_a_span_can_gain(monkeypatch):
+    r, tagger, searched = np.random.default_rng(3), CharTagger(2, hidden=4, embedding=3), []
+    search = CharTagger._best_path
+    monkeypatch.setattr(CharTagger, "_best_path", lambda self, e: searched.append(e.shape[1]) or search(self, e))
+    codes, tagged = r.integers(0, 90, (700, 60)), []
+    tagger.p["out"] *= 4
+    for stay in (0, 1, 2):
+        tagger.p["move"] = (r.standard_normal((5, 5)) * .3).astype(np.float32)
+        tagger.p["move"][0, 0] += stay
+        e = tagger._emissions(codes)[0]
+        best, (ahead, back, total) = search(tagger, e), tagger._marginals(e)
+        chance = np.take_along_axis(np.exp(ahead + back - total[:, None]), best.T[:, :, None], 2)[:, :, 0].T
+        tags, sure = tagger.decode(codes)
+        assert (tags == best).all()
+        assert np.allclose(sure, np.where(best.any(1, keepdims=True), chance, 1), atol=1e-3)
+        tagged.append(int(best.any(1).sum()))
+    # The dearer it is to leave the outside, the fewer windows need a search; in the end none does.
+    assert tagged[0] == 700 and 0 < tagged[1] < 350 and tagged[2] == 0
+    assert len(searched) == 2 and searched[1] < 350
+
+
 def test_best_set_has_no_overlap_and_the_largest_sum():
     assert _best_set([(0, 10, .9, "ip"), (0, 4, .8, "ip"), (4, 9, .7, "ip"), (12, 13, .5, "ip")]) == [
         (12, 13, .5, "ip"), (4, 9, .7, "ip"), (0, 4, .8, "ip")]
