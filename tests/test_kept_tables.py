@@ -1,6 +1,7 @@
 """Jobs that keep a table: run by run, with one run repeated, they end as if built at once."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,40 @@ def test_verify_sees_repeated_blocks_and_changed_times(spark, sf001):
     moved = F.when((F.col("eventId") == ids[1]) & (F.col("index") == 1), F.lit("1970-01-01 00:00:00.000000"))
     stored = chain.withColumn("timestamp", F.coalesce(moved, "timestamp")).unionByName(twice)
     assert {tuple(r) for r in ledger.ledger_verify(stored, avail).collect()} == {(ids[0], 2, "extra"), (ids[1], 1, "link")}
+
+
+def test_verify_keeps_its_verdicts_on_odd_blocks(spark):
+    # Made-up records of two blocks each, and made-up damage to the second one.
+    cases = {"whole": ("payload", "payload", None), "upper": ("payload", "upper(payload)", "payload"),
+             "line": ("payload", "payload || '\\n'", "payload"), "empty": ("payload", "NULL", "payload"),
+             "hash": ("block_hash", "NULL", "link"), "before": ("previous_hash", "NULL", "link"),
+             "untimed": ("timestamp", "timestamp", "link"), "named": ("timestamp", "'None'", "link")}
+    untimed = ("untimed", "named")
+    rows = [(i, "s", "r", run, None if i in untimed and run == "2" else at) for i in (*cases, None)
+            for run, at in (("1", datetime(2026, 1, 1)), ("2", datetime(2026, 1, 2)))]
+    # Rows without a time come first in their chain.
+    at = {i: 1 if i in untimed else 2 for i in cases}
+    avail = spark.createDataFrame(rows, AVAILABILITY)
+    stored = ledger.ledger_chain(avail)
+    for i, (column, value, _) in cases.items():
+        stored = stored.withColumn(column, F.expr(f"CASE WHEN eventId = '{i}' AND index = {at[i]} THEN {value} ELSE {column} END"))
+    want = {(i, at[i], reason) for i, (_, _, reason) in cases.items() if reason} | {(None, 1, "extra")}
+    assert {tuple(r) for r in ledger.ledger_verify(stored, avail).collect()} == want
+
+
+def test_only_short_rows_of_a_ledger_are_shuffled(spark, sf001):
+    def nodes(plan, name):
+        children = plan.children()
+        below = [n for i in range(children.size()) for n in nodes(children.apply(i), name)]
+        return [plan] * (plan.nodeName() == name) + below
+
+    def columns(plan):
+        out = plan.output()
+        return {(out.apply(i).name(), out.apply(i).dataType().simpleString()) for i in range(out.size())}
+
+    avail = tables.availability(spark, sf001)
+    plan = ledger.ledger_verify(ledger.ledger_chain(avail), avail)._jdf.queryExecution().optimizedPlan()
+    moved = nodes(plan, "RepartitionByExpression")
+    assert len(moved) == 2 and all({c for c, _ in columns(n)} <= set(avail.columns) for n in moved)
+    compared, = nodes(plan, "Join")
+    assert {c for side in (compared.left(), compared.right()) for c, kind in columns(side) if kind == "string"} == {"eventId"}
