op6_line_dedup: shuffle only documents that lose a line

Symptom: every document was shuffled and sorted with its full text to meet the lines it loses (op6_line_dedup, and the line_dedup stage of the pipeline), although most lose none.
Evidence: over 0.51 GB of documents this step wrote 572 of the query's 623 MB of shuffle data; 100,854 of 256,410 documents lose a line.
Fix: the ids of documents that lose a line go into a filter of fixed size (16 MB), like the one for lines. Only documents that pass it are shuffled; the others keep their text and are written by the task that reads them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 344 s, shuffle 0.86 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 136 -> 135 MB; at 6 GB of input CPU 1528 -> 1190 s, shuffle 9.22 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.54 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 230 -> 251 s, shuffle 0.26 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 135 MB.

@@ -5,7 +5,8 @@ by one line belongs to the once-seen filter, a bit hit again to the twice-seen
 one. Both come from a single count per bit, whose size is fixed by the filter and
 not by the corpus, and the twice-seen filter is small enough to broadcast. A
 line whose bits are not all in it occurs once and never leaves its task; only
-the others are counted exactly, each by a digest of its full text.
+the others are counted exactly, each by a digest of its full text. A third filter
+holds the documents that lose a line, so all others pass without being shuffled.
 """
 
 from __future__ import annotations
@@ -70,9 +71,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id is neither counted nor changed. Null texts stay null. ``counts``
     names two more columns: lines before dropping, and lines dropped.
 
-    ``filter_bits`` (a multiple of 32768) bounds the broadcast filter: 16 MB as it
-    stands. With far more lines than bits more lines are suspected and shuffled;
-    the result is the same.
+    ``filter_bits`` (a multiple of 32768) bounds each of the two broadcast filters: 16 MB
+    as it stands. With far more lines than bits more lines are suspected, and with far more
+    documents that lose a line than bits more documents are shuffled; the result is the same.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -94,8 +95,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = suspected.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")) \
         .where(F.col("n") >= min_docs).select("key", "keeper")
     # As a table of known size it is broadcast where small; else Spark can split the lines that fill a partition.
-    drops = suspected.join(stored(shared, "shared-lines"), "key").where(F.col("id") < F.col("keeper")) \
-        .groupBy("id").agg(F.collect_set("key").alias("keys"))
+    dropped = stored(suspected.join(stored(shared, "shared-lines"), "key").where(F.col("id") < F.col("keeper"))
+                     .select("id", "key"), "dropped-lines")
+    drops = dropped.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    id_bit = F.pmod(F.xxhash64("id"), F.lit(filter_bits))
+    losing = spark.sparkContext.broadcast(collect_bits(dropped.select(id_bit.alias("bit")), "bit", filter_bits))
+
+    @F.pandas_udf("boolean")
+    def may_lose(bits: pd.Series) -> pd.Series:
+        return pd.Series(bits_set(losing.value, bits.to_numpy(np.uint64)))
 
     @F.pandas_udf("struct<text binary, n int, dropped int>")
     def cleared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -110,8 +118,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pd.DataFrame([one(*x) for x in zip(texts, keys)], columns=["text", "n", "dropped"])
 
     # The whole row travels in one column, so its names cannot clash with those used here.
-    joined = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(drops, "id", "left") \
-        .select("row", cleared(F.col(f"row.`{text_col}`").cast("binary"), "keys").alias("out"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    text = F.col(f"row.`{text_col}`")
+    # Texts are long, so only documents that may lose a line are shuffled to meet their lines.
+    some = rows.where(may_lose(id_bit)).join(drops, "id", "left").select("row", cleared(text.cast("binary"), "keys").alias("out"))
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    whole = rows.where(~may_lose(id_bit)).select("row", F.struct(
+        text.cast("binary").alias("text"), (F.coalesce(breaks, F.lit(0)) + 1).alias("n"), F.lit(0).alias("dropped")).alias("out"))
+    joined = some.union(whole)
     columns = [F.col("out.text").cast("string").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c)
                for c in docs.columns]
     return joined.select(*columns, *(F.col(f"out.{f}").cast("bigint").alias(c)

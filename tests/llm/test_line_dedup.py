@@ -66,3 +66,29 @@ def test_long_lines_travel_as_digests(spark, monkeypatch):
     counted = tables["suspected-lines"].select(F.count("key"), F.max(F.length("key"))).first()
     assert counted[0] >= 6 and counted[1] == 16
     assert [len(x.key) for x in tables["shared-lines"].collect()] == [16]
+
+
+def test_only_documents_that_lose_a_line_are_shuffled(spark):
+    def shuffled_rows(plan):
+        """Rows written by the exchanges that carry whole documents."""
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return shuffled_rows(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return shuffled_rows(plan.plan())
+        whole = name == "Exchange" and plan.output().mkString(",").startswith("row#")
+        return (plan.metrics().apply("shuffleRecordsWritten").value() if whole else 0) \
+            + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    r = random.Random(6)
+    common = sentence(r, 12)
+    texts = [f"{common}\n{sentence(r, 10)}" if i % 8 == 0 else sentence(r, 10) for i in range(64)] + [None, "\n\n"]
+    ids = [*range(64), None, 5]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = drop_repeated_lines(documents(spark, texts, ids), counts=("lines", "gone"))
+        assert sorted(((x.doc_id, x.text, x.lines, x.gone) for x in got.collect()), key=repr) == brute(texts, ids)
+        assert shuffled_rows(got._jdf.queryExecution().executedPlan()) == 7
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
