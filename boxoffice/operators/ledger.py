@@ -5,8 +5,7 @@ sequence per event. Rows are hash-partitioned by event, sorted within each
 partition, and one pass per partition carries the running hash from row to row
 in Arrow batches; memory per task stays constant however long a chain is.
 Everything that does not depend on the previous block (the timestamp text and
-the payload hash) is computed in the JVM just before that pass, once the rows are
-in place, so that only the short availability rows are shuffled.
+the payload hash) is computed in the JVM before that pass.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LEDGER
@@ -51,8 +50,8 @@ def row_payload():
 
 def ledger_rows(availability: DataFrame) -> DataFrame:
     """Availability rows with their block timestamp text and payload hash."""
-    return availability.withColumn("timestamp", F.date_format(F.col("checked_at"), TS_FORMAT)) \
-        .withColumn("payload", row_payload())
+    return availability.select("eventId", *LEDGER_ORDER, F.date_format(F.col("checked_at"), TS_FORMAT).alias("timestamp"),
+                               row_payload().alias("payload"))
 
 
 def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +81,7 @@ def _link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _chain(rows: DataFrame) -> DataFrame:
     ship_package(rows.sparkSession)
     ordered = rows.repartition("eventId").sortWithinPartitions("eventId", *LEDGER_ORDER)
-    return ledger_rows(ordered).select("eventId", "payload", "timestamp", "_base_index", "_base_hash") \
+    return ordered.select("eventId", "payload", "timestamp", "_base_index", "_base_hash") \
         .mapInPandas(_link, LEDGER)
 
 
@@ -92,7 +91,7 @@ def ledger_chain(availability: DataFrame) -> DataFrame:
     Rows of an event are taken by ``checked_at, run_id, status, resaleStatus``;
     identical rows are separate blocks. The first block links to ``'0'``.
     """
-    rows = availability.select("eventId", *LEDGER_ORDER).withColumn("_base_index", F.lit(None).cast("bigint")) \
+    rows = ledger_rows(availability).withColumn("_base_index", F.lit(None).cast("bigint")) \
         .withColumn("_base_hash", F.lit(None).cast("string"))
     return _chain(rows)
 
@@ -125,7 +124,7 @@ def extend_chain(heads: DataFrame, new_rows: DataFrame) -> DataFrame:
     result can be appended to the stored chain.
     """
     base = heads.select("eventId", F.col("index").alias("_base_index"), F.col("block_hash").alias("_base_hash"))
-    rows = new_rows.select("eventId", *LEDGER_ORDER).join(base, "eventId", "left")
+    rows = ledger_rows(new_rows).join(base, "eventId", "left")
     return _chain(rows)
 
 
@@ -142,28 +141,25 @@ def ledger_verify(stored: DataFrame, availability: DataFrame) -> DataFrame:
     block hash is wrong, also for its own fields (a changed timestamp shows there).
     """
     # An expected block's hash is that of its own fields. A stored block with the same one, and
-    # whose fields give it too, has the same fields; so only two short hashes a block are shuffled.
+    # whose fields give it too, has the same fields; so times and previous hashes need not be shuffled.
     # A block without a time never passes.
     exp = ledger_chain(availability).select(
-        "eventId", "index", F.unhex("payload").alias("e_payload"),
-        F.when(F.col("timestamp").isNotNull(), F.unhex("block_hash")).alias("e_block_hash"), F.lit(True).alias("_expected"))
+        "eventId", "index", F.col("payload").alias("e_payload"),
+        F.when(F.col("timestamp").isNotNull(), F.col("block_hash")).alias("e_block_hash"))
     self_hash = block_hash_column(F.col("index"), F.col("payload"), F.col("previous_hash"), F.col("timestamp"))
-    # A stored payload can be any text; what is no hash in lower-case digits equals no expected payload.
-    is_hash = (F.length("payload") == 64) & (F.col("payload") == F.lower("payload"))
-    got = stored.select(
-        "eventId", "index", F.when(is_hash, F.unhex("payload")).alias("payload"),
-        F.when(F.col("block_hash") == self_hash, F.unhex("block_hash")).alias("block_hash"), F.lit(True).alias("_stored"))
+    # Counted over the keys of the join, so that both need the stored blocks shuffled only once.
+    got = stored.select("eventId", "index", "payload", F.when(F.col("block_hash") == self_hash, F.col("block_hash")).alias("block_hash")) \
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("eventId", "index")))
     j = exp.join(got, ["eventId", "index"], "full_outer")
-    rank = (F.when(F.col("_stored").isNull(), F.lit(0))
-            .when(F.col("_expected").isNull(), F.lit(1))
+    rank = (F.when(F.col("_n").isNull(), F.lit(0))
+            .when(F.col("e_payload").isNull() | (F.col("_n") > 1), F.lit(1))
             .when(F.col("payload") == F.col("e_payload"),
                   F.when(F.col("block_hash") == F.col("e_block_hash"), F.lit(None)).otherwise(F.lit(3)))
             .otherwise(F.lit(2)))
-    blocks = j.select("eventId", "index", rank.alias("_rank")).groupBy("eventId", "index") \
-        .agg(F.min("_rank").alias("_rank"), F.count(F.lit(1)).alias("_n"))
-    bad = blocks.select("eventId", "index", F.when(F.col("_n") > 1, F.lit(1)).otherwise(F.col("_rank")).alias("_rank")) \
-        .where(F.col("_rank").isNotNull())
-    first = bad.groupBy("eventId").agg(F.min(F.struct("index", "_rank")).alias("_f"))
+    bad = j.select("eventId", "index", rank.alias("_rank")).where(F.col("_rank").isNotNull())
+    # Blocks of no event match none, so one index can be missing and extra there; extra it is.
+    order = F.when(F.col("eventId").isNull(), -F.col("_rank")).otherwise(F.col("_rank"))
+    first = bad.groupBy("eventId").agg(F.min(F.struct("index", order.alias("_order"), "_rank")).alias("_f"))
     reasons = F.array(*[F.lit(r) for r in VERIFY_REASONS])
     return first.select("eventId", F.col("_f.index").alias("first_bad_index"),
                         F.element_at(reasons, F.col("_f._rank") + 1).alias("reason"))

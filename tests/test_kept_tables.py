@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boxoffice import queries as q
 from boxoffice.operators import ledger
 from boxoffice.schemas import AVAILABILITY
+from boxoffice.settings import stored
 from boxoffice.sinks.kept import KeptTable
 from boxoffice.sources import tables
 from boxoffice.streaming.availability import current_availability, merge_latest
@@ -114,19 +115,24 @@ def test_verify_keeps_its_verdicts_on_odd_blocks(spark):
     assert {tuple(r) for r in ledger.ledger_verify(stored, avail).collect()} == want
 
 
-def test_only_short_rows_of_a_ledger_are_shuffled(spark, sf001):
-    def nodes(plan, name):
-        children = plan.children()
-        below = [n for i in range(children.size()) for n in nodes(children.apply(i), name)]
-        return [plan] * (plan.nodeName() == name) + below
-
-    def columns(plan):
-        out = plan.output()
-        return {(out.apply(i).name(), out.apply(i).dataType().simpleString()) for i in range(out.size())}
-
+def test_verify_shuffles_two_hashes_a_block_and_only_once(spark, sf001):
     avail = tables.availability(spark, sf001)
-    plan = ledger.ledger_verify(ledger.ledger_chain(avail), avail)._jdf.queryExecution().optimizedPlan()
-    moved = nodes(plan, "RepartitionByExpression")
-    assert len(moved) == 2 and all({c for c, _ in columns(n)} <= set(avail.columns) for n in moved)
-    compared, = nodes(plan, "Join")
-    assert {c for side in (compared.left(), compared.right()) for c, kind in columns(side) if kind == "string"} == {"eventId"}
+    chain = stored(ledger.ledger_chain(avail), "chain")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = ledger.ledger_verify(chain, avail)._jdf.queryExecution().executedPlan()
+        moved, plans = [], [plan]
+        while plans:
+            node = plans.pop()
+            plans += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "AdaptiveSparkPlan":
+                plans.append(node.executedPlan())
+            if node.nodeName() == "Exchange":
+                moved.append([node.output().apply(i).name() for i in range(node.output().size())])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Rows to link, both sides of the comparison, and the first bad block of each event.
+    assert len(moved) == 4
+    compared = [c for c in moved if "index" in c]
+    assert sorted(compared) == [["eventId", "index", "e_payload", "e_block_hash"], ["eventId", "index", "payload", "block_hash"]]
